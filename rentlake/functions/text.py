@@ -17,6 +17,16 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
+# The same characters as a plain string, for character-set trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+# Text made only of letters and plain spaces, where Spark's initcap already gives
+# the Python-style title case.
+LETTERS_AND_SPACES = r"^[\pL ]*$"
+
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction. No exponent, no spaces, no 'nan' or 'inf'.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -37,7 +47,7 @@ CSV_NULL_TEXTS = ["", "N/A"]
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing whitespace of every Unicode kind."""
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def title_case(c: Column) -> Column:
@@ -46,7 +56,8 @@ def title_case(c: Column) -> Column:
     pieces = F.regexp_extract_all(c, F.lit(TITLE_PIECE_PATTERN), 0)
     cased = F.transform(
         pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))))
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    general = F.array_join(cased, "")
+    return F.when(c.rlike(LETTERS_AND_SPACES), F.initcap(c)).when(c.isNotNull(), general)
 
 
 def cut_zone_suffix(c: Column) -> Column:

@@ -23,10 +23,11 @@ def _order_key(order: list[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def first_per_id(df: DataFrame, order: list[str], id_col: str = "id") -> DataFrame:
+def first_per_id(df: DataFrame, order: list[str], id_col: str = "id", within: list[str] | None = None) -> DataFrame:
     """Keep the first row per id by the unique ``order`` columns; rows with a null id
-    count as one id, so only the first of them survives."""
-    firsts = df.groupBy(id_col).agg(F.min(_order_key(order)).alias("_first"))
+    count as one id, so only the first of them survives. ``within`` names columns
+    (such as a snapshot date) that scope the id."""
+    firsts = df.groupBy(*(within or []), id_col).agg(F.min(_order_key(order)).alias("_first"))
     if len(order) == 1:
         keys = firsts.select(F.col("_first").alias(order[0]))
     else:
