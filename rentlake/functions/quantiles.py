@@ -30,6 +30,9 @@ DEFAULT_MAX_DISTINCT = 1_000_000
 DEFAULT_FINAL_ROWS = 2_000_000
 # Histogram buckets per refinement round.
 DEFAULT_BUCKETS = 1024
+# Inputs whose optimizer size estimate is below this cannot hold a group too large
+# for one aggregation buffer, so the distinct-count check is skipped for them.
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
 # Targets table size up to which it is broadcast to the data.
 BROADCAST_TARGETS = 1_000_000
 MAX_ROUNDS = 16
@@ -51,6 +54,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan (no job runs), or None if unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def max_distinct_per_group(df: DataFrame, keys: list[str], values: dict[str, Column]) -> dict[str, int]:
     """Approximate distinct count of each value expression in its largest group."""
     per_group = df.groupBy(*keys).agg(
@@ -81,7 +92,9 @@ def aggregate_with_quantiles(
             by_text[text] = f"_q_{len(values)}"
             values[by_text[text]] = expr
         value_name[q.name] = by_text[text]
-    sizes = max_distinct_per_group(df, keys, values) if max_distinct >= 0 else {}
+    size = estimated_bytes(df)
+    known_small = size is not None and size <= SMALL_INPUT_BYTES and max_distinct >= DEFAULT_MAX_DISTINCT
+    sizes = max_distinct_per_group(df, keys, values) if max_distinct >= 0 and not known_small else {}
     big = {name for name, size in sizes.items() if size > max_distinct}
     fast = [F.percentile(_col(q.value).cast("double"), F.lit(q.prob)).alias(q.name)
             for q in quantiles if value_name[q.name] not in big]

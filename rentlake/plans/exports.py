@@ -532,3 +532,45 @@ FROM r WHERE rank <= 12""")
 
 def explain_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.explain_recommendation(recommend_by_budget(spark, tables_dir))
+
+
+# --- refreshed fact table and exports --------------------------------------------------
+
+def refreshed_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows (already clean) deduplicated by id in export order, then both
+    quality rules."""
+    from rentlake.operators import quality
+    exports = read_table(spark, tables_dir, "listing_exports")
+    return quality.prepare_listings(exports, [ROW_ID]).select(ROW_ID, *FACT_COLUMNS)
+
+
+def refresh_fact_from_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the fact table from exports and overwrite it as Parquet."""
+    from rentlake.session import fresh_output_dir
+    target = f"{out_dir or fresh_output_dir(spark, 'refreshed_fact')}/fact.parquet"
+    refreshed_fact(spark, tables_dir).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+REFRESH_FACT_FROM_EXPORT_SQL = f"""
+SELECT export_row, {', '.join(FACT_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY export_row) AS _rn FROM listing_exports)
+WHERE _rn = 1 AND NOT coalesce(contains(lower(servicio), 'venta'), false)
+  AND coalesce(precio BETWEEN 400000 AND 100000000, true)
+"""
+
+
+def export_fact_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact rows with rent per m² as headed CSV and read them back typed."""
+    from rentlake.session import fresh_output_dir
+    from rentlake.sources import sinks
+    rows = price_per_m2(spark, tables_dir)
+    path = f"{out_dir or fresh_output_dir(spark, 'fact_csv')}/{sinks.FACT_CSV_NAME}"
+    sinks.write_csv(rows, path)
+    return sinks.read_csv(spark, path, rows.schema)
+
+
+EXPORT_FACT_CSV_SQL = _with_fact("SELECT export_row, " + ", ".join(
+    f"CASE WHEN {c} IN ('', 'N/A') THEN NULL ELSE {c} END AS {c}"
+    if c in ("href", "url_img", "alt_img", "barrio", "servicio", "precio_str", "id", "link") else c
+    for c in FACT_COLUMNS) + ", valor_m2 FROM fact")
