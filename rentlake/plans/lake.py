@@ -211,8 +211,13 @@ WHERE p.path = (SELECT max(path) FROM k) GROUP BY p.path
 
 # --- snapshots and history -------------------------------------------------------------
 
+def dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV-lake rows of dated portal folders, spread over the cores before cleaning."""
+    return extract.spread_small_input(history.dated_portal_rows(read_table(spark, tables_dir, "raw_listings")))
+
+
 def snapshot_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = history.dated_portal_rows(read_table(spark, tables_dir, "raw_listings"))
+    raw = dated_rows(spark, tables_dir)
     return history.snapshot_survivors(clean_rows(raw, carry=["seq", "snapshot"], csv_nulls=True))
 
 
@@ -253,7 +258,7 @@ FROM l WHERE precio_anterior IS NOT NULL AND precio <> precio_anterior
 
 def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated portal rows, cleaned, with an id, no sales and rents in range."""
-    raw = history.dated_portal_rows(read_table(spark, tables_dir, "raw_listings"))
+    raw = dated_rows(spark, tables_dir)
     rows = clean_rows(raw, carry=["seq", "snapshot"], csv_nulls=True).where(F.col("id").isNotNull())
     return quality.price_bounds(quality.exclude_sales(rows))
 
@@ -263,7 +268,7 @@ def merge_snapshots(rows: DataFrame, store_dir: str) -> None:
     partitioned by snapshot, with only the merged snapshots' partitions replaced.
     Merging a snapshot again rewrites the same partition, so it changes nothing."""
     partials = history.history_partials(rows).withColumn("snapshot_key", F.col("snapshot").cast("string"))
-    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (partials.repartition("snapshot_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_key").parquet(store_dir))
 
 

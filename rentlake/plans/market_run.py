@@ -70,21 +70,20 @@ def run_market(spark: SparkSession, fact_source: DataFrame, out_dir: str, export
     tables = {name: (t if name == "fact_con_valor_m2" else t.persist())
               for name, t in market_tables(stored, order).items()}
     files = dict(fact_paths)
-    counts = []
     for name in MARKET_TABLE_NAMES:
-        table = tables[name]
         if export:
             path = f"{out_dir}/bi/{name}.csv"
-            sinks.write_csv(table, path, single_file=name != "fact_con_valor_m2")
+            sinks.write_csv(tables[name], path, single_file=name != "fact_con_valor_m2")
             files[name] = path
-            counted = spark.read.options(**sinks.CSV_READ_OPTIONS).csv(path)
-        else:
-            counted = table
-        counts.append(counted.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-    row_counts = counts[0]
-    for c in counts[1:]:
-        row_counts = row_counts.unionByName(c)
+    # One pass over the (cached) tables counts them all; every name appears, with 0 if empty.
+    tagged = [tables[name].select(F.lit(name).alias("table_name")) for name in MARKET_TABLE_NAMES]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    names = spark.createDataFrame([(n,) for n in MARKET_TABLE_NAMES], "table_name string")
+    counted = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    row_counts = names.join(F.broadcast(counted), "table_name", "left").select(
+        "table_name", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"))
     parts = {"overview": market.market_overview(stored.transform(with_price_per_m2)),
              "distribution": tables["distribucion_geografica"], "segments": tables["tendencia_central"],
              "m2": tables["ranking_valor_m2"], "banos": tables["impacto_banos"],
