@@ -304,7 +304,7 @@ FROM r GROUP BY id
 def newest_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_listings")
     files = lake.newest_folder_files(raw).select("path")
-    return raw.join(F.broadcast(files), "path", "left_semi")
+    return raw.join(files, "path", "left_semi")
 
 
 def build_fact_from_csv_lake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -323,7 +323,7 @@ BUILD_FACT_FROM_CSV_LAKE_SQL = _quality_sql(clean_sql(
 def newest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "listing_pages")
     files = lake.newest_folder_files(pages).select("path")
-    return pages.join(F.broadcast(files), "path", "left_semi")
+    return pages.join(files, "path", "left_semi")
 
 
 def html_fact_rows(pages: DataFrame) -> DataFrame:

@@ -61,6 +61,8 @@ def run_market(spark: SparkSession, fact_source: DataFrame, out_dir: str, export
                exclude_sales: bool = True, price_bounds: bool = True, order: str = "export_row") -> MarketRun:
     """Prepare the fact table from a source of clean rows, compute the market
     tables and, if ``export``, write the fact table and every table as CSV."""
+    from rentlake.session import checkpoint_root
+    checkpoint_root(spark)
     fact = quality.prepare_listings(fact_source, [order], True, exclude_sales, price_bounds)
     fact = fact.select(order, *FACT_COLUMNS)
     fact_paths = sinks.write_fact(fact, out_dir)
@@ -92,6 +94,12 @@ def run_market(spark: SparkSession, fact_source: DataFrame, out_dir: str, export
     if export:
         files["resumen_mercado"] = f"{out_dir}/resumen_mercado.json"
         market_summary.coalesce(1).write.mode("overwrite").json(files["resumen_mercado"])
+    # Keep the two small results in the shared checkpoint folder and release the caches.
+    row_counts = row_counts.checkpoint()
+    market_summary = market_summary.checkpoint()
+    for name, table in tables.items():
+        if name != "fact_con_valor_m2":
+            table.unpersist()
     return MarketRun(stored, tables, market_summary, files, row_counts)
 
 

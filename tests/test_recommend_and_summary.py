@@ -37,6 +37,16 @@ def test_batch_equals_single_requests(spark, listings):
     assert not [r for r in batch if r.request_id == 5]
 
 
+def test_batch_paths_agree(spark, sf0001):
+    listings = exports.load_exports(spark, sf0001)
+    from rentlake.sources.tables import read_table
+    requests = read_table(spark, sf0001, "budget_requests")
+    default = sorted(map(tuple, scoring.recommend_batch(requests, listings).collect()))
+    for bound in (0, 30):
+        assert sorted(map(tuple, scoring.recommend_batch(requests, listings, max_window_group=bound).collect())) \
+            == default, bound
+
+
 def test_summary_shapes_and_rounding(spark, listings):
     parts = summary.summary_parts(listings)
     s = summary.market_summary(listings, parts).first()
