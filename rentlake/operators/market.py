@@ -2,8 +2,8 @@
 
 Every table aggregates first and works on the aggregated rows afterwards, so
 windows and rankings run over one row per neighbourhood (or per room count),
-never over the fact table itself. One-row results (extremes, edges, totals) are
-attached with a broadcast join on a constant key, whose size is one row.
+never over the fact table itself. One-row results (edges, totals, benchmarks) are
+attached as scalar subqueries, so no join is planned for them.
 Medians and quantile edges are exact; see :mod:`rentlake.functions.quantiles`.
 """
 
@@ -29,9 +29,10 @@ def exact_mean(c: Column) -> Column:
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row frame to every row (broadcast, proven size 1)."""
-    return df.withColumn("_one", F.lit(0)).join(
-        F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one", "left").drop("_one")
+    """Add the columns of a one-row frame (a global aggregate) to every row, as a
+    scalar subquery: it runs once and no join is planned. An empty frame gives nulls."""
+    packed = one_row.select(F.struct(*one_row.columns).alias("_s")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
 
 
 def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

@@ -3,8 +3,8 @@
 A lake holds ``{portal}/{YYYY-MM-DD}/pagina_N.{html,csv}`` files (other folders,
 such as backups or undated ones, may sit beside them). Only the newest dated
 folder is read. Choosing it needs only file paths: the path listing is
-aggregated to one winning folder, and the files are filtered with a broadcast
-join against that single row.
+aggregated to one winning folder, and the files are filtered against that
+single row.
 """
 
 from __future__ import annotations
@@ -28,14 +28,11 @@ def newest_folder_files(paths: DataFrame, portal: str = PORTAL_FOLDER) -> DataFr
     prefix = portal.rstrip("/") + "/"
     files = paths.select("path").distinct().select(
         "path", tx.parent_folder(F.col("path")).alias("folder"), tx.date_segment(F.col("path")).alias("snapshot"))
-    under = files.agg(F.max(F.col("path").startswith(prefix)).alias("_has_portal"))
-    base = (files.withColumn("_one", F.lit(0))
-            .join(F.broadcast(under.withColumn("_one", F.lit(0))), "_one")
-            .where(~F.coalesce(F.col("_has_portal"), F.lit(False)) | F.col("path").startswith(prefix))
-            .drop("_one", "_has_portal"))
-    winner = base.agg(F.max(F.struct(F.coalesce("snapshot", F.lit("")).alias("s"), F.col("folder").alias("f")))
-                      .alias("w")).select(F.col("w.f").alias("folder"))
-    kept = base.join(F.broadcast(winner), "folder")
+    has_portal = files.agg(F.max(F.col("path").startswith(prefix))).scalar()
+    base = files.where(~F.coalesce(has_portal, F.lit(False)) | F.col("path").startswith(prefix))
+    winner = base.agg(F.max(F.struct(F.coalesce("snapshot", F.lit("")).alias("s"),
+                                     F.col("folder").alias("f")))).scalar()
+    kept = base.where(F.col("folder") == winner.getField("f"))
     return kept.select("path", "folder", "snapshot",
                        F.row_number().over(Window.orderBy("path")).cast("int").alias("rank"))
 
