@@ -574,3 +574,23 @@ EXPORT_FACT_CSV_SQL = _with_fact("SELECT export_row, " + ", ".join(
     f"CASE WHEN {c} IN ('', 'N/A') THEN NULL ELSE {c} END AS {c}"
     if c in ("href", "url_img", "alt_img", "barrio", "servicio", "precio_str", "id", "link") else c
     for c in FACT_COLUMNS) + ", valor_m2 FROM fact")
+
+
+# --- breakdowns ------------------------------------------------------------------------
+
+def rent_by_type_and_bedrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, exact median and mean rent and median rent per m² per property
+    type and bedroom count, to compare studio and apartment markets by size."""
+    from rentlake.functions.quantiles import Quantile, aggregate_with_quantiles
+    df = load_exports(spark, tables_dir).where(F.col("habitaciones").isNotNull())
+    out = aggregate_with_quantiles(
+        df, ["tipo", "habitaciones"],
+        [F.count(F.lit(1)).alias("inmuebles"), market.exact_mean(F.col("precio")).alias("media_precio")],
+        [Quantile("mediana_precio", "precio"), Quantile("mediana_valor_m2", "valor_m2")])
+    return out.select("tipo", "habitaciones", "inmuebles", "mediana_precio", "media_precio", "mediana_valor_m2")
+
+
+RENT_BY_TYPE_AND_BEDROOMS_SQL = _with_fact("""
+SELECT tipo, habitaciones, count(*) AS inmuebles, median(precio)::DOUBLE AS mediana_precio,
+       sum(precio)::DOUBLE / nullif(count(precio), 0) AS media_precio, median(valor_m2) AS mediana_valor_m2
+FROM fact WHERE habitaciones IS NOT NULL GROUP BY tipo, habitaciones""")

@@ -414,3 +414,25 @@ def export_raw_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 EXPORT_RAW_CSV_SQL = "SELECT seq, " + ", ".join(
     f"nullif({f}, '') AS \"{i}\"" for i, f in enumerate(RAW_FIELDS)) + " FROM raw_listings"
+
+
+def stale_listings(spark: SparkSession, tables_dir: str, max_gap_days: int = 9) -> DataFrame:
+    """Listings whose last dated snapshot lies more than ``max_gap_days`` before the
+    lake's newest snapshot: probably let or withdrawn. Built from the per-listing
+    history (same rows as ``merge_listing_history``)."""
+    rows = history_rows(spark, tables_dir)
+    hist = history.history_from_partials(history.history_partials(rows))
+    newest = rows.agg(F.max("snapshot")).scalar()
+    gap = F.datediff(newest, F.col("last_seen"))
+    return (hist.where(gap > max_gap_days)
+            .select("id", "last_seen", gap.alias("days_since"), "snapshots_seen", "barrio", "precio"))
+
+
+STALE_LISTINGS_SQL = f"""
+WITH h AS ({MERGE_LISTING_HISTORY_SQL}),
+n AS (SELECT max(snapshot) AS newest FROM ({clean_sql(f"({_SNAPSHOT_ROWS_SQL})", "seq, snapshot")})
+      WHERE id IS NOT NULL AND NOT coalesce(contains(lower(servicio), 'venta'), false)
+        AND coalesce(precio BETWEEN 400000 AND 100000000, true))
+SELECT id, last_seen, date_diff('day', last_seen, newest)::INTEGER AS days_since, snapshots_seen, barrio, precio
+FROM h, n WHERE date_diff('day', last_seen, newest) > 9
+"""
