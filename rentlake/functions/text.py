@@ -105,10 +105,14 @@ def contains_ci(c: Column, word: str) -> Column:
     return F.lower(c).contains(word.lower())
 
 
+# The last path segment that is exactly NNNN-NN-NN: the greedy prefix makes the
+# match end at the last such segment.
+DATE_SEGMENT_PATTERN = r"^(?:.*/)?([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/.*)?$"
+
+
 def date_segment(path: Column) -> Column:
     """The last path segment that is exactly NNNN-NN-NN in digits, or null."""
-    segments = F.filter(F.split(path, "/"), lambda s: s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
-    return F.try_element_at(segments, F.lit(-1))
+    return F.nullif(F.regexp_extract(path, DATE_SEGMENT_PATTERN, 1), F.lit(""))
 
 
 def parent_folder(path: Column) -> Column:
