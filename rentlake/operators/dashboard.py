@@ -58,13 +58,15 @@ class MarketFilter:
 @dataclass
 class FacetFilter:
     """Search facets applied after the market filter. Missing area bounds mean the
-    least / greatest area (a null area never passes); value lists apply when given."""
+    least / greatest area (a null area never passes); value lists apply when given.
+    The keyword is a regular expression unless ``keyword_literal`` is set."""
     area_min: float | None = None
     area_max: float | None = None
     habitaciones: list[int] | None = None
     banos: list[float] | None = None
     parqueaderos: list[int] | None = None
     keyword: str = ""
+    keyword_literal: bool = False
 
     def condition(self) -> Column:
         a = F.col("area")
@@ -79,7 +81,10 @@ class FacetFilter:
                 cond = cond & F.col(name).isin(*values)
         pattern = (self.keyword or "").strip().lower()
         if pattern:
-            hit = F.lower(F.col("barrio")).rlike(pattern) | F.lower(F.col("servicio")).rlike(pattern)
+            if self.keyword_literal:
+                hit = F.lower(F.col("barrio")).contains(pattern) | F.lower(F.col("servicio")).contains(pattern)
+            else:
+                hit = F.lower(F.col("barrio")).rlike(pattern) | F.lower(F.col("servicio")).rlike(pattern)
             cond = cond & F.coalesce(hit, F.lit(False))
         return cond
 

@@ -436,3 +436,49 @@ n AS (SELECT max(snapshot) AS newest FROM ({clean_sql(f"({_SNAPSHOT_ROWS_SQL})",
 SELECT id, last_seen, date_diff('day', last_seen, newest)::INTEGER AS days_since, snapshots_seen, barrio, precio
 FROM h, n WHERE date_diff('day', last_seen, newest) > 9
 """
+
+
+# --- a lake of files --------------------------------------------------------------------
+
+def load_lake(spark: SparkSession, lake_root: str, portal: str = lake.PORTAL_FOLDER) -> DataFrame:
+    """Load a lake of files: the cards of the newest folder of ``*.html`` pages if
+    the lake has any page, else the rows of the newest folder of ``*.csv`` files;
+    cleaned, not deduplicated. Only the winning folder's files are opened."""
+    html = lake.lake_file_paths(spark, lake_root, "*.html")
+    if html.limit(1).count() > 0:
+        newest = lake.newest_folder_files(html.select("path"), portal).select("path")
+        uris = [r.uri for r in html.join(newest, "path", "left_semi").select("uri").collect()]
+        pages = lake.read_html_pages(spark, uris).join(html.select("uri", "path"), "uri")
+        cards = extract.extract_listings(pages.select("path", "html"), keys=["path"])
+        rows = clean_rows(cards, carry=["path", "pos"], csv_nulls=False)
+        return rows.select(F.lit("html").alias("source"), "path", "pos", *FACT_COLUMNS)
+    csv = lake.lake_file_paths(spark, lake_root, "*.csv")
+    if csv.limit(1).count() == 0:
+        raise ValueError(f"the lake at {lake_root} holds neither saved pages nor CSV files")
+    newest = lake.newest_folder_files(csv.select("path"), portal).select("path")
+    files = csv.join(newest, "path", "left_semi").select("uri", "path").collect()
+    parts = [lake.read_raw_csv(spark, f.uri).withColumn("path", F.lit(f.path)) for f in files]
+    raw = parts[0]
+    for p in parts[1:]:
+        raw = raw.unionByName(p)
+    rows = clean_rows(raw, carry=["path", "row_in_file"], csv_nulls=True)
+    return rows.select(F.lit("csv").alias("source"), "path", F.col("row_in_file").alias("pos"), *FACT_COLUMNS)
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Reload an exported fact table (Parquet, or headed CSV read with the fact
+    types), adding rent per m² when missing and the property type."""
+    from rentlake.operators.clean import with_price_per_m2, with_property_type
+    from rentlake.schema import FACT_FIELDS
+    from pyspark.sql import types as T
+    if path.rstrip("/").endswith(".csv"):
+        header = spark.read.options(**sinks.CSV_READ_OPTIONS).csv(path).columns
+        typed = {f.name: f for f in FACT_FIELDS}
+        typed["valor_m2"] = T.StructField("valor_m2", T.DoubleType())
+        schema = T.StructType([typed.get(c, T.StructField(c, T.StringType())) for c in header])
+        fact = sinks.read_csv(spark, path, schema)
+    else:
+        fact = spark.read.parquet(path)
+    if "valor_m2" not in fact.columns:
+        fact = with_price_per_m2(fact)
+    return with_property_type(fact)

@@ -113,3 +113,46 @@ def test_written_fact_tables(spark, sf001):
     assert csv_back.count() == fact.count() and "valor_m2" in csv_back.columns
     ids = [r.id for r in fact.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_load_lake_of_files(spark):
+    root = fresh("files")
+    card = ("<div class='property-card__container'><a href='/inmueble/x/M77'></a>"
+            "<div class='property-card__detail-top__left'><div>los cerezos | Altamira</div></div>"
+            "<div class='property-card__detail-price'>$ 2.000.000</div></div>")
+    write_file(root, "alquileres/2026-04-27/pagina_1.html", card)
+    write_file(root, "alquileres/2026-04-28/pagina_1.html", card + card)
+    rows = lake.load_lake(spark, root).collect()
+    assert len(rows) == 2 and {r.source for r in rows} == {"html"}
+    assert rows[0].barrio == "Los Cerezos" and rows[0].id == "M77" and rows[0].precio == 2000000
+    csv_root = fresh("files")
+    header = "," + ",".join(str(i) for i in range(11)) + "\n"
+    write_file(csv_root, "alquileres/2026-04-28/pagina_1.csv", header + "0,/x/M1,i,a,N/A,T,$ 1,1,45.0,2,1.0,0\n")
+    write_file(csv_root, "alquileres/2026-04-28/pagina_2.csv", header + "0,/x/M2,i,a,Sur,T,$ 1,1,nan,-1,1.0,0\n")
+    write_file(csv_root, "alquileres/2026-04-20/pagina_1.csv", header + "0,/x/M3,i,a,Sur,T,$ 1,1,1,1,1,0\n")
+    got = {r.id: r for r in lake.load_lake(spark, csv_root).collect()}
+    assert set(got) == {"M1", "M2"} and got["M1"].barrio is None and got["M2"].area is None
+    try:
+        lake.load_lake(spark, fresh("empty"))
+        raise AssertionError("an empty lake must be an error")
+    except ValueError:
+        pass
+
+
+def test_read_fact_csv_and_parquet(spark, sf001):
+    out = fresh("fact")
+    fact = lake.build_fact_from_csv_lake(spark, sf001, out)
+    from_csv = lake.read_fact(spark, f"{out}/{sinks.FACT_CSV_NAME}")
+    from_parquet = lake.read_fact(spark, f"{out}/{sinks.FACT_PARQUET_NAME}")
+    assert from_csv.count() == from_parquet.count() == fact.count()
+    assert {"valor_m2", "tipo"} <= set(from_csv.columns) and dict(from_csv.dtypes)["precio"] == "bigint"
+
+
+def test_literal_keyword(spark, sf001):
+    from rentlake.operators import dashboard
+    from rentlake.plans import exports
+    df = exports.load_exports(spark, sf001)
+    regex = dashboard.search_listings(df, facets=dashboard.FacetFilter(keyword="l.s cerezos"), k=48).first()
+    literal = dashboard.search_listings(df, facets=dashboard.FacetFilter(keyword="l.s cerezos", keyword_literal=True),
+                                        k=48).first()
+    assert regex is not None and regex.hits > 0 and literal is None
