@@ -41,10 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     an error, because a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if root and not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -52,7 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
         root = tempfile.mkdtemp(prefix="rentlake-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -22,16 +22,18 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
-    scratch = tempfile.mkdtemp(prefix="run-tests-", dir="/tmp")
+
+    from rentlake.session import checkpoint_root
     session = (SparkSession.builder.master("local[*]").appName("rentlake-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    # The session's shared checkpoint folder is used when it names one; a
+    # temporary folder is registered only when it does not.
+    checkpoint_root(session)
     yield session
     session.stop()
 
