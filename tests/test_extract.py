@@ -97,3 +97,24 @@ def test_extraction_runs_from_another_directory(spark, sf0001, tmp_path, monkeyp
     monkeypatch.chdir(tmp_path)
     from rentlake.plans import lake
     assert lake.extract_listings(spark, sf0001).count() > 0
+
+
+def test_card_counts_and_prices_agree_with_a_pattern_count(spark, sf001):
+    import re
+
+    from rentlake.sources.tables import read_table
+    pages = read_table(spark, sf001, "listing_pages").collect()
+    cards = extract.extract_listings(read_table(spark, sf001, "listing_pages")).collect()
+    per_page = {}
+    for c in cards:
+        per_page.setdefault(c.page_id, []).append(c)
+    tag = re.compile(r"<div\b[^>]*\bclass\s*=\s*[\"'][^\"']*\bproperty-card__container\b")
+    hidden = re.compile(r"<script\b.*?</script>|<!--.*?-->", re.S)
+    for page in pages:
+        expected = len(tag.findall(hidden.sub("", page.html or "")))
+        got = per_page.get(page.page_id, [])
+        assert len(got) == expected, page.path
+        assert [c.pos for c in got] == list(range(len(got)))
+        for c in got:
+            digits = "".join(ch for ch in c.precio_str if "0" <= ch <= "9")
+            assert c.precio == (int(digits) if digits else 0)
