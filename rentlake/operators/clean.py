@@ -1,4 +1,4 @@
-"""Cleaning: raw listing fields to the 13-column fact contract.
+"""Cleaning: raw listing fields to the 13-column fact layout.
 
 The steps follow one another as narrow projections, so the whole cleaning runs in
 one stage with no shuffle:

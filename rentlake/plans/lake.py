@@ -24,7 +24,7 @@ def cleaned_raw(spark: SparkSession, tables_dir: str, carry: list[str] | None =
     return clean_rows(raw, carry=carry or ["seq"], csv_nulls=True)
 
 
-# --- DuckDB statement of the cleaning rules, shared by the reference queries -------
+# --- DuckDB statement of the cleaning rules, shared by the DuckDB statements -------
 
 _WS = tx.WHITESPACE_CLASS
 
@@ -74,7 +74,7 @@ WHERE _rn = 1 AND NOT coalesce(contains(lower(servicio), 'venta'), false)
 # --- cleaning, dedup and quality ---------------------------------------------------
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every CSV-lake row cleaned to the 13-column contract, with its ``seq``."""
+    """Every CSV-lake row cleaned to the 13-column fact layout, with its ``seq``."""
     return cleaned_raw(spark, tables_dir)
 
 

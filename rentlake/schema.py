@@ -1,8 +1,8 @@
-"""Declared schemas and column contracts shared by every job."""
+"""Declared schemas and column layouts shared by every job."""
 
 from pyspark.sql import types as T
 
-# The 13 columns of the listing fact table, in contract order.
+# The 13 columns of the listing fact table, in their stored order.
 FACT_COLUMNS = [
     "href", "url_img", "alt_img", "barrio", "servicio", "precio_str", "precio",
     "area", "habitaciones", "banos", "parqueaderos", "id", "link",

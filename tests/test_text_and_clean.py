@@ -1,5 +1,5 @@
 """Text normalisation matches Python's string methods; cleaning follows the
-listing contract on hand-built rows."""
+fact layout on hand-built rows."""
 
 from __future__ import annotations
 
@@ -57,8 +57,8 @@ def raw_frame(spark, rows):
     return spark.createDataFrame(rows, "seq bigint, " + ", ".join(f"{f} string" for f in RAW_FIELDS))
 
 
-def test_clean_listings_reference_rows(spark):
-    # Rows A and B of the reference's cleaning tests, as CSV text.
+def test_clean_listings_known_rows(spark):
+    # Two made-up raw rows, as CSV text, with their known cleaned values.
     rows = [
         (1, "/inmueble/arriendo-apartamento-bogota-M6376734", "img.jpg", " foto apto ", " SUCRE ", " ARRIENDO ",
          "$1.800.000", "1800000", "-1.0", "1", "-1.0", "0"),
