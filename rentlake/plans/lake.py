@@ -195,8 +195,7 @@ LATEST_PARTITION_SQL = _newest_sql("listing_pages", "html") + "\nUNION ALL\n" +
 def latest_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last page by name of the newest page folder (smallest id on a tie)."""
     pages = read_table(spark, tables_dir, "listing_pages")
-    files = lake.newest_folder_files(pages).select("path")
-    kept = pages.select("path", "page_id").join(files, "path", "left_semi")
+    kept = lake.rows_in_folder(pages.select("path", "page_id"), lake.newest_folder(pages.select("path")))
     best = kept.agg(F.max(F.struct(F.col("path"), (-F.col("page_id")).alias("neg"))).alias("b"))
     return best.where(F.col("b").isNotNull()).select(F.col("b.path").alias("path"),
                                                      (-F.col("b.neg")).alias("page_id"))
@@ -303,8 +302,7 @@ FROM r GROUP BY id
 
 def newest_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_listings")
-    files = lake.newest_folder_files(raw).select("path")
-    return raw.join(files, "path", "left_semi")
+    return lake.rows_in_folder(raw, lake.newest_folder(raw.select("path")))
 
 
 def build_fact_from_csv_lake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -321,9 +319,9 @@ BUILD_FACT_FROM_CSV_LAKE_SQL = _quality_sql(clean_sql(
 
 
 def newest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages of the newest folder; only the path column is read to choose it."""
     pages = read_table(spark, tables_dir, "listing_pages")
-    files = lake.newest_folder_files(pages).select("path")
-    return pages.join(files, "path", "left_semi")
+    return lake.rows_in_folder(pages, lake.newest_folder(pages.select("path")))
 
 
 def html_fact_rows(pages: DataFrame) -> DataFrame:

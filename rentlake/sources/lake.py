@@ -37,6 +37,23 @@ def newest_folder_files(paths: DataFrame, portal: str = PORTAL_FOLDER) -> DataFr
                        F.row_number().over(Window.orderBy("path")).cast("int").alias("rank"))
 
 
+def newest_folder(paths: DataFrame, portal: str = PORTAL_FOLDER) -> str | None:
+    """The winning folder of :func:`newest_folder_files`, as one string (or None)."""
+    row = newest_folder_files(paths, portal).select("folder").limit(1).collect()
+    return row[0]["folder"] if row else None
+
+
+def rows_in_folder(df: DataFrame, folder: str | None, path_col: str = "path") -> DataFrame:
+    """Rows whose file lies directly in ``folder``. The prefix test is a literal,
+    so the scan can skip row groups and partitions of other folders before any
+    other column (such as page HTML) is read."""
+    if folder is None:
+        return df.where(F.lit(False))
+    prefix = folder + "/" if folder else ""
+    path = F.col(path_col)
+    return df.where(path.startswith(prefix) & (tx.parent_folder(path) == F.lit(folder)))
+
+
 def lake_file_paths(spark: SparkSession, lake_root: str, glob: str) -> DataFrame:
     """Relative paths of the lake's files matching ``glob`` (contents are not read)."""
     root = lake_root.rstrip("/")
