@@ -594,3 +594,32 @@ RENT_BY_TYPE_AND_BEDROOMS_SQL = _with_fact("""
 SELECT tipo, habitaciones, count(*) AS inmuebles, median(precio)::DOUBLE AS mediana_precio,
        sum(precio)::DOUBLE / nullif(count(precio), 0) AS media_precio, median(valor_m2) AS mediana_valor_m2
 FROM fact WHERE habitaciones IS NOT NULL GROUP BY tipo, habitaciones""")
+
+
+EXPLAIN_RECOMMENDATION_SQL = f"""
+WITH r AS ({RECOMMEND_BY_BUDGET_SQL}),
+v AS (SELECT *, (1.0::DOUBLE - valor_relativo) * 100.0::DOUBLE AS v FROM r)
+SELECT rank, export_row,
+       coalesce(barrio, '?') || ': $' || coalesce(format('{{:,}}', precio), '?') || '/mes · '
+       || coalesce(CAST(round_even(area, 0) AS BIGINT)::VARCHAR, '?') || ' m² · '
+       || coalesce(habitaciones::VARCHAR, '?') || ' hab · '
+       || coalesce(CAST(round_even(abs(v), 0) AS BIGINT)::VARCHAR, '?') || '% '
+       || CASE WHEN v >= 0 THEN 'por debajo' ELSE 'por encima' END
+       || ' del m² típico de ' || coalesce(barrio, '?') AS recomendacion
+FROM v
+"""
+
+MARKET_HIGHLIGHTS_SQL = f"""
+WITH o AS ({MARKET_OVERVIEW_SQL}), d AS ({PRICE_DRIVERS_SQL}), m AS ({M2_RANKING_SQL}),
+t AS (SELECT * FROM m WHERE rank <= 8), od AS ({OFFER_DISTRIBUTION_SQL})
+SELECT o.total_inmuebles, o.precio_mediana,
+       coalesce((SELECT variable FROM d WHERE rank = 1), 'area') AS driver,
+       (SELECT r FROM d WHERE rank = 1) AS driver_r,
+       (SELECT barrio FROM t ORDER BY rank LIMIT 1) AS barrio_m2_max,
+       (SELECT round_even(mediana_valor_m2, 2) FROM t ORDER BY rank LIMIT 1) AS m2_max,
+       (SELECT barrio FROM t ORDER BY rank DESC LIMIT 1) AS barrio_m2_min,
+       (SELECT round_even(mediana_valor_m2, 2) FROM t ORDER BY rank DESC LIMIT 1) AS m2_min,
+       (SELECT barrio FROM od WHERE rank = 1) AS barrio_mas_ofertas,
+       (SELECT cantidad_ofertas FROM od WHERE rank = 1) AS ofertas
+FROM o
+"""
