@@ -182,10 +182,11 @@ def search_listings(df: DataFrame, flt: MarketFilter | None = None, facets: Face
 def enrich_listings(df: DataFrame, row_id: str = "export_row") -> DataFrame:
     """Attach neighbourhood figures to every listing. Each side table holds one row
     per neighbourhood; the planner broadcasts it when its measured size allows."""
-    dist = market.offer_distribution(df).select("barrio", "cantidad_ofertas", "porcentaje_ofertas")
-    seg = market.price_segments(df).select("barrio", "mediana", "segmento")
-    m2 = market.m2_ranking(df).select("barrio", "mediana_valor_m2")
-    dims = dist.join(seg, "barrio", "full").join(m2, "barrio", "full")
+    stats = market.neighbourhood_stats(df)
+    dist = market.distribution_from_stats(stats).select("barrio", "cantidad_ofertas", "porcentaje_ofertas")
+    seg = market.segments_from_stats(stats).select("barrio", "segmento")
+    dims = (stats.select("barrio", "mediana", "mediana_valor_m2")
+            .join(dist, "barrio").join(seg, "barrio"))
     return (df.select(row_id, "barrio").join(dims, "barrio", "left")
             .select(row_id, "barrio", "cantidad_ofertas", "porcentaje_ofertas", "mediana", "segmento",
                     "mediana_valor_m2"))

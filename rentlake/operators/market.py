@@ -112,6 +112,35 @@ def m2_ranking(df: DataFrame) -> DataFrame:
     return ranked(med, [F.desc_nulls_last("mediana_valor_m2"), F.asc("barrio")])
 
 
+# --- shared per-neighbourhood statistics -------------------------------------------
+
+def neighbourhood_stats(df: DataFrame) -> DataFrame:
+    """One aggregate per neighbourhood feeding the distribution, the price
+    segments and the rent-per-m² ranking, so a job needing several of them scans
+    and shuffles the listings once."""
+    return aggregate_with_quantiles(
+        with_barrio(df), ["barrio"],
+        [F.count(F.lit(1)).alias("cantidad_ofertas"), exact_mean(F.col("precio")).alias("media"),
+         F.min("precio").alias("minimo"), F.max("precio").alias("maximo")],
+        [Quantile("mediana", "precio"), Quantile("mediana_valor_m2", "valor_m2")])
+
+
+def distribution_from_stats(stats: DataFrame) -> DataFrame:
+    total = F.sum("cantidad_ofertas").over(Window.partitionBy())
+    counts = stats.select("barrio", "cantidad_ofertas",
+                          (F.lit(100.0) * F.col("cantidad_ofertas") / total).alias("porcentaje_ofertas"))
+    return ranked(counts, [F.desc("cantidad_ofertas"), F.asc("barrio")])
+
+
+def segments_from_stats(stats: DataFrame) -> DataFrame:
+    tendency = stats.select("barrio", "media", "mediana", "minimo", "maximo")
+    return label_by_tertiles(tendency, "mediana", SEGMENT_LABELS, "segmento")
+
+
+def m2_ranking_from_stats(stats: DataFrame) -> DataFrame:
+    return ranked(stats.select("barrio", "mediana_valor_m2"), [F.desc_nulls_last("mediana_valor_m2"), F.asc("barrio")])
+
+
 # --- correlation -------------------------------------------------------------------
 
 def pearson(x: str, y: str) -> Column:

@@ -18,11 +18,12 @@ def _sorted_structs(df: DataFrame, order: Column, fields: list[Column], name: st
 
 def summary_parts(df: DataFrame) -> dict[str, DataFrame]:
     """The market tables the summary is built from, over the rows given."""
+    stats = market.neighbourhood_stats(df)
     return {
         "overview": market.market_overview(df),
-        "distribution": market.offer_distribution(df),
-        "segments": market.price_segments(df),
-        "m2": market.m2_ranking(df),
+        "distribution": market.distribution_from_stats(stats),
+        "segments": market.segments_from_stats(stats),
+        "m2": market.m2_ranking_from_stats(stats),
         "banos": market.impact_by(df, "banos", "cant_banos"),
         "habitaciones": market.impact_by(df, "habitaciones", "cant_habit"),
         "corr": market.correlation_matrix(df),

@@ -28,15 +28,17 @@ MARKET_TABLE_NAMES = [
 ]
 
 
-def market_tables(fact: DataFrame, row_id: str = "export_row") -> dict[str, DataFrame]:
-    """The 13 market tables over a fact table (rent per m² is added here)."""
+def market_tables(fact: DataFrame, row_id: str = "export_row", stats: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The 13 market tables over a fact table (rent per m² is added here).
+    ``stats`` may pass in an already computed :func:`market.neighbourhood_stats`."""
     df = with_price_per_m2(fact)
+    stats = stats if stats is not None else market.neighbourhood_stats(df)
     return {
         "extremos_precio": market.price_extremes(df, row_id),
-        "distribucion_geografica": market.offer_distribution(df),
-        "tendencia_central": market.price_segments(df),
+        "distribucion_geografica": market.distribution_from_stats(stats),
+        "tendencia_central": market.segments_from_stats(stats),
         "fact_con_valor_m2": df,
-        "ranking_valor_m2": market.m2_ranking(df),
+        "ranking_valor_m2": market.m2_ranking_from_stats(stats),
         "matriz_correlacion": market.correlation_matrix(df),
         "precio_por_banos": market.mean_price_by(df, "banos").orderBy("banos"),
         "precio_por_habitacion": market.mean_price_by(df, "habitaciones").orderBy("habitaciones"),
@@ -69,8 +71,9 @@ def run_market(spark: SparkSession, fact_source: DataFrame, out_dir: str, export
     stored = spark.read.parquet(fact_paths["parquet"])
     # The aggregated tables are small and feed both the BI files and the summary,
     # so they are computed once and kept; the fact table itself is not cached.
+    stats = market.neighbourhood_stats(with_price_per_m2(stored)).persist()
     tables = {name: (t if name == "fact_con_valor_m2" else t.persist())
-              for name, t in market_tables(stored, order).items()}
+              for name, t in market_tables(stored, order, stats).items()}
     files = dict(fact_paths)
     for name in MARKET_TABLE_NAMES:
         if export:
@@ -100,6 +103,7 @@ def run_market(spark: SparkSession, fact_source: DataFrame, out_dir: str, export
     for name, table in tables.items():
         if name != "fact_con_valor_m2":
             table.unpersist()
+    stats.unpersist()
     return MarketRun(stored, tables, market_summary, files, row_counts)
 
 

@@ -36,3 +36,23 @@ def test_dedup_is_an_aggregate_not_a_window(spark, sf001):
     plan = plan_text(lake.prepare_listings(spark, sf001))
     assert "Window" not in plan
     assert "HashAggregate" in plan or "SortAggregate" in plan
+
+
+def test_hot_listing_id_is_combined_map_side(spark):
+    from pyspark.sql import functions as F
+
+    from rentlake.operators import quality
+    # Made-up rows: one listing id holds a third of them, and nulls another slice.
+    rows = spark.range(0, 30000).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("M1")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("M"), (F.col("id") + 10).cast("string"))).alias("id"),
+        F.lit("Apartamento").alias("servicio"), F.lit(1_000_000).cast("bigint").alias("precio"))
+    kept = quality.first_per_id(rows.repartition(16), ["seq"])
+    plan = plan_text(kept)
+    assert "partial_min" in plan
+    got = sorted(r.seq for r in kept.collect())
+    firsts = {}
+    for r in sorted(rows.collect(), key=lambda r: r.seq):
+        firsts.setdefault(r.id, r.seq)
+    assert got == sorted(firsts.values())
