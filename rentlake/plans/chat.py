@@ -35,3 +35,34 @@ def question_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = summary.summary_parts(df)
     figures = chat.answer_figures(summary.market_summary(df, parts), market.price_drivers(parts["corr"]))
     return chat.question_facts(intents, figures)
+
+
+def _question_facts_sql() -> str:
+    from rentlake.plans import exports
+    return f"""
+WITH qi AS ({QUESTION_INTENTS_SQL}),
+m AS (SELECT * FROM ({exports.M2_RANKING_SQL}) WHERE rank <= 8),
+od AS (SELECT * FROM ({exports.OFFER_DISTRIBUTION_SQL}) WHERE rank <= 8),
+o AS ({exports.MARKET_OVERVIEW_SQL}),
+d AS ({exports.PRICE_DRIVERS_SQL}),
+f AS (
+  SELECT 'm2' AS intent, 'm2_max' AS figure, barrio AS label, round_even(mediana_valor_m2, 2) AS value
+    FROM m WHERE rank = 1
+  UNION ALL SELECT 'm2', 'm2_min', barrio, round_even(mediana_valor_m2, 2) FROM m WHERE rank = (SELECT max(rank) FROM m)
+  UNION ALL SELECT 'invest', 'barrio_barato', barrio, round_even(mediana_valor_m2, 2) FROM m
+    WHERE rank = (SELECT max(rank) FROM m)
+  UNION ALL SELECT 'invest', 'barrio_caro', barrio, round_even(mediana_valor_m2, 2) FROM m WHERE rank = 1
+  UNION ALL SELECT 'invest', 'barrio_mas_ofertas', barrio, cantidad_ofertas::DOUBLE FROM od WHERE rank = 1
+  UNION ALL SELECT 'zones', 'total_barrios', NULL, total_barrios::DOUBLE FROM o
+  UNION ALL SELECT 'zones', 'top_' || rank, barrio, cantidad_ofertas::DOUBLE FROM od WHERE rank <= 5
+  UNION ALL SELECT 'price', 'total_inmuebles', NULL, total_inmuebles::DOUBLE FROM o
+  UNION ALL SELECT 'price', 'precio_mediana', NULL, precio_mediana FROM o
+  UNION ALL SELECT 'price', 'precio_media', NULL, precio_media FROM o
+  UNION ALL SELECT 'price', 'precio_min', NULL, precio_min FROM o
+  UNION ALL SELECT 'price', 'precio_max', NULL, precio_max FROM o
+  UNION ALL SELECT 'drivers', 'r_' || variable, NULL, r FROM d)
+SELECT qi.conv_id, qi.intent, f.figure, f.label, f.value FROM qi LEFT JOIN f ON qi.intent = f.intent
+"""
+
+
+QUESTION_FACTS_SQL = _question_facts_sql()
