@@ -23,9 +23,10 @@ WHITESPACE_CHARS = (
     "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Text made only of letters and plain spaces, where Spark's initcap already gives
-# the Python-style title case.
-LETTERS_AND_SPACES = r"^[\pL ]*$"
+# A letter right after a character that is neither a letter nor a plain space.
+# Text without one gets the Python-style title case from Spark's initcap, which
+# starts words only after plain spaces.
+LETTER_AFTER_OTHER = r"[^\pL ]\pL"
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction. No exponent, no spaces, no 'nan' or 'inf'.
@@ -57,7 +58,7 @@ def title_case(c: Column) -> Column:
     cased = F.transform(
         pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))))
     general = F.array_join(cased, "")
-    return F.when(c.rlike(LETTERS_AND_SPACES), F.initcap(c)).when(c.isNotNull(), general)
+    return F.when(~c.rlike(LETTER_AFTER_OTHER), F.initcap(c)).when(c.isNotNull(), general)
 
 
 def cut_zone_suffix(c: Column) -> Column:
