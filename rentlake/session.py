@@ -27,6 +27,11 @@ def build_session(master: str = "local[*]", app_name: str = "rentlake",
         # Saved pages are tens of kilobytes each; small Arrow batches keep the
         # extraction worker's memory flat.
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+        # Per-listing stream state can outgrow executor memory: keep it in RocksDB
+        # and checkpoint it as changelogs.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
