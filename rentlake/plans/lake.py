@@ -267,7 +267,9 @@ def merge_snapshots(rows: DataFrame, store_dir: str) -> None:
     partitioned by snapshot, with only the merged snapshots' partitions replaced.
     Merging a snapshot again rewrites the same partition, so it changes nothing."""
     partials = history.history_partials(rows).withColumn("snapshot_key", F.col("snapshot").cast("string"))
-    (partials.repartition("snapshot_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing by snapshot keeps few files per partition, and adaptive execution
+    # splits a snapshot that holds an outsized share of the rows.
+    (partials.hint("rebalance", "snapshot_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_key").parquet(store_dir))
 
 

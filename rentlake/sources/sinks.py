@@ -76,5 +76,5 @@ def write_raw_csv(raw: DataFrame, path: str, order: str = "seq") -> str:
 def land_pages(pages: DataFrame, table_dir: str) -> None:
     """Write pages partitioned by portal and snapshot date; only the partitions
     present in ``pages`` are replaced."""
-    (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("portal", "snapshot").parquet(table_dir))
+    (pages.hint("rebalance", "portal", "snapshot").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("portal", "snapshot").parquet(table_dir))
