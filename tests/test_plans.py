@@ -56,3 +56,8 @@ def test_hot_listing_id_is_combined_map_side(spark):
     for r in sorted(rows.collect(), key=lambda r: r.seq):
         firsts.setdefault(r.id, r.seq)
     assert got == sorted(firsts.values())
+
+
+def test_catalog_covers_every_job_module():
+    from rentlake.plans.catalog import JOBS
+    assert len(JOBS) == 73 and all(callable(f) for f in JOBS.values())
