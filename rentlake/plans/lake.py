@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rentlake.functions import text as tx
 from rentlake.operators import extract, history, quality
 from rentlake.operators.clean import clean_listings as clean_rows
+from rentlake.operators.layout import spread_small_input
 from rentlake.schema import FACT_COLUMNS, RAW_FIELDS
 from rentlake.session import fresh_output_dir
 from rentlake.sources import lake, sinks
@@ -20,7 +21,7 @@ from rentlake.sources.tables import read_table
 
 
 def cleaned_raw(spark: SparkSession, tables_dir: str, carry: list[str] | None = None) -> DataFrame:
-    raw = extract.spread_small_input(read_table(spark, tables_dir, "raw_listings"))
+    raw = spread_small_input(read_table(spark, tables_dir, "raw_listings"))
     return clean_rows(raw, carry=carry or ["seq"], csv_nulls=True)
 
 
@@ -212,7 +213,7 @@ WHERE p.path = (SELECT max(path) FROM k) GROUP BY p.path
 
 def dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV-lake rows of dated portal folders, spread over the cores before cleaning."""
-    return extract.spread_small_input(history.dated_portal_rows(read_table(spark, tables_dir, "raw_listings")))
+    return spread_small_input(history.dated_portal_rows(read_table(spark, tables_dir, "raw_listings")))
 
 
 def snapshot_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
