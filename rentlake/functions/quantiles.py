@@ -123,8 +123,9 @@ def quantile_edges(df: DataFrame, keys: list[str], value: Column | str, probs: l
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
-        return left.withColumn("_g", F.lit(0)).join(
-            F.broadcast(right.withColumn("_g", F.lit(0))), "_g", "left").drop("_g")
+        # Both sides are one-row global aggregates: attach as a scalar subquery.
+        packed = right.select(F.struct(*right.columns).alias("_s")).scalar()
+        return left.select("*", *[packed.getField(c).alias(c) for c in right.columns])
     renamed = right.select(*(F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)),
                            *(c for c in right.columns if c not in keys))
     cond = [F.col(k).eqNullSafe(F.col(f"_rk{i}")) for i, k in enumerate(keys)]
