@@ -483,3 +483,11 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     if "valor_m2" not in fact.columns:
         fact = with_price_per_m2(fact)
     return with_property_type(fact)
+
+
+def prepare_fact_csv(spark: SparkSession, path: str, exclude_sales: bool = True, price_bounds: bool = True) -> DataFrame:
+    """A headed fact CSV (already clean) to fact rows: typed read, file order kept
+    as ``seq`` (the read is not split, so ids rise in file order), then the first
+    row per id and the switchable quality rules."""
+    fact = read_fact(spark, path).withColumn("seq", F.monotonically_increasing_id())
+    return quality.prepare_listings(fact, ["seq"], True, exclude_sales, price_bounds)

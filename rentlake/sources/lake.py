@@ -94,3 +94,18 @@ def read_raw_csv(spark: SparkSession, uri: str) -> DataFrame:
     row = F.col(fields[0].name).try_cast("int") if index else F.monotonically_increasing_id().cast("int")
     return df.select(F.lit(uri).alias("uri"), row.alias("row_in_file"),
                      *[F.col(f"`{n}`").alias(raw) for n, raw in zip(names, RAW_FIELDS)])
+
+
+def read_lake_csv(spark: SparkSession, uri: str) -> tuple[str, DataFrame]:
+    """A lake CSV file as ``('raw', rows)`` when it holds the 11 positional raw
+    fields (after an optional index column), or ``('clean', rows)`` when it holds
+    the 13 fact columns or more; any other width is rejected."""
+    from rentlake.schema import FACT_COLUMNS
+    header = [c for c in spark.read.option("header", "true").csv(uri).columns if c not in ("_c0", "")]
+    if len(header) == len(RAW_FIELDS):
+        return "raw", read_raw_csv(spark, uri)
+    if len(header) >= len(FACT_COLUMNS) and set(FACT_COLUMNS) <= set(header):
+        return "clean", spark.read.options(header="true", escape='"', multiLine="true",
+                                           ignoreLeadingWhiteSpace="false",
+                                           ignoreTrailingWhiteSpace="false").csv(uri)
+    raise ValueError(f"{uri}: {len(header)} data columns is neither a raw nor a clean lake file")

@@ -156,3 +156,26 @@ def test_literal_keyword(spark, sf001):
     literal = dashboard.search_listings(df, facets=dashboard.FacetFilter(keyword="l.s cerezos", keyword_literal=True),
                                         k=48).first()
     assert regex is not None and regex.hits > 0 and literal is None
+
+
+def test_lake_csv_kinds_and_fact_csv(spark, sf0001):
+    root = fresh("kinds")
+    header = "," + ",".join(str(i) for i in range(11)) + "\n"
+    write_file(root, "raw.csv", header + "0,/x/M1,i,a,Sur,T,$ 1,1,45.0,2,1.0,0\n")
+    kind, rows = lake_src.read_lake_csv(spark, os.path.join(root, "raw.csv"))
+    assert kind == "raw" and rows.count() == 1
+    from rentlake.plans import exports
+    out = fresh("factcsv")
+    path = f"{out}/{sinks.FACT_CSV_NAME}"
+    sinks.write_csv(exports.price_per_m2(spark, sf0001).drop("export_row").coalesce(1), path)
+    kind, rows = lake_src.read_lake_csv(spark, path)
+    assert kind == "clean" and rows.count() == 200
+    prepared = lake.prepare_fact_csv(spark, path).collect()
+    expected = exports.refreshed_fact(spark, sf0001).count()
+    assert len(prepared) == expected
+    write_file(root, "bad.csv", "a,b,c\n1,2,3\n")
+    try:
+        lake_src.read_lake_csv(spark, os.path.join(root, "bad.csv"))
+        raise AssertionError("a three-column file must be rejected")
+    except ValueError:
+        pass
