@@ -1,10 +1,14 @@
 """Deduplication and quality rules between cleaned rows and the fact table.
 
 Deduplication keeps, per listing id, the row that comes first in lake order.
-It is written as a partial aggregate of the smallest order key per id followed by
-a semi join on that key: the aggregate combines map-side, so a listing reposted
-millions of times (or the one group of rows without an id) never lands in one
-task, and the join is on a unique key, so it is never skewed.
+Both forms combine map-side, so a listing reposted millions of times (or the one
+group of rows without an id) never lands whole in one task:
+
+* :func:`first_row_per_id` aggregates the whole row with ``min_by`` in one pass
+  over the input; the default for fact preparation, where the input (cleaned or
+  parsed rows) is costly to produce twice;
+* :func:`first_per_id` aggregates only the order key and semi-joins on it (a
+  unique key, so never skewed); used for narrow inputs such as (id, seq).
 """
 
 from __future__ import annotations
@@ -35,6 +39,15 @@ def first_per_id(df: DataFrame, order: list[str], id_col: str = "id", within: li
     return df.join(keys, order, "left_semi")
 
 
+def first_row_per_id(df: DataFrame, order: list[str], id_col: str = "id",
+                     within: list[str] | None = None) -> DataFrame:
+    """Same rows as :func:`first_per_id`, in one pass over the input: per id, the
+    row with the smallest order key, combined map-side. Use it when the input is
+    costly to produce twice (for example cards parsed from pages)."""
+    row = F.min_by(F.struct(*df.columns), _order_key(order)).alias("_row")
+    return df.groupBy(*(within or []), id_col).agg(row).select("_row.*")
+
+
 def is_sale(servicio: Column) -> Column:
     return F.coalesce(F.lower(servicio).contains(SALE_WORD), F.lit(False))
 
@@ -54,9 +67,12 @@ def price_bounds(df: DataFrame, lo: int = DEFAULT_PRICE_MIN, hi: int = DEFAULT_P
 
 
 def prepare_listings(df: DataFrame, order: list[str], dedup: bool = True, exclude_sale: bool = True,
-                     bounds: bool = True, lo: int = DEFAULT_PRICE_MIN, hi: int = DEFAULT_PRICE_MAX) -> DataFrame:
-    """Dedup first, then the sale rule, then the price rule, each switchable."""
-    out = first_per_id(df, order) if dedup and "id" in df.columns else df
+                     bounds: bool = True, lo: int = DEFAULT_PRICE_MIN, hi: int = DEFAULT_PRICE_MAX,
+                     single_pass: bool = True) -> DataFrame:
+    """Dedup first, then the sale rule, then the price rule, each switchable.
+    ``single_pass`` deduplicates without reading the input twice."""
+    dedupe = first_row_per_id if single_pass else first_per_id
+    out = dedupe(df, order) if dedup and "id" in df.columns else df
     if exclude_sale:
         out = exclude_sales(out)
     if bounds:

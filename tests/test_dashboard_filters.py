@@ -13,7 +13,8 @@ from rentlake.plans import exports
 @pytest.fixture(scope="module")
 def frames(spark, sf001):
     df = exports.load_exports(spark, sf001).persist()
-    return df, df.toPandas()
+    yield df, df.toPandas()
+    df.unpersist()
 
 
 def close(a, b):

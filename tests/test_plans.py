@@ -36,6 +36,15 @@ def test_dedup_is_an_aggregate_not_a_window(spark, sf001):
     plan = plan_text(lake.prepare_listings(spark, sf001))
     assert "Window" not in plan
     assert "HashAggregate" in plan or "SortAggregate" in plan
+    assert "partial_min_by" in plan
+
+
+def test_pages_are_parsed_once_per_fact_build(spark, sf001):
+    from rentlake.operators import quality
+    rows = lake.html_fact_rows(lake.newest_pages(spark, sf001))
+    import re
+    nodes = re.findall(r"^\(\d+\) MapInArrow", plan_text(quality.prepare_listings(rows, ["path", "pos"])), re.M)
+    assert len(nodes) == 1
 
 
 def test_hot_listing_id_is_combined_map_side(spark):

@@ -15,7 +15,9 @@ from rentlake.plans import exports
 
 @pytest.fixture(scope="module")
 def listings(spark, sf001):
-    return exports.load_exports(spark, sf001).persist()
+    df = exports.load_exports(spark, sf001).persist()
+    yield df
+    df.unpersist()
 
 
 def test_batch_equals_single_requests(spark, listings):

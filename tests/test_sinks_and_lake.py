@@ -61,6 +61,7 @@ def test_history_merge_any_grouping_and_twice(spark, sf001):
     lake.merge_snapshots(rows.where(F.col("snapshot") < half), piecewise)
     lake.merge_snapshots(rows.where(F.col("snapshot") == dates[0]), piecewise)
     got = sorted(map(tuple, lake.read_history(spark, piecewise).collect()), key=repr)
+    rows.unpersist()
     assert got == expect
 
 
