@@ -120,3 +120,15 @@ def test_card_counts_and_prices_agree_with_a_pattern_count(spark, sf001):
         for c in got:
             digits = "".join(ch for ch in c.precio_str if "0" <= ch <= "9")
             assert c.precio == (int(digits) if digits else 0)
+
+
+def test_custom_selectors(spark):
+    from rentlake.sources.html_cards import CardSelectors
+    # Made-up markup of a portal with other class names.
+    html = ("<article class='listing'><a href='/x/M5'></a><div class='where'><div>Sur | C</div></div>"
+            "<div class='cost'>$ 3.000.000</div><div class='spec'>50 m2</div></article>")
+    sel = CardSelectors(card="listing", location="where", price="cost", feature="spec")
+    df = pages(spark, [html])
+    assert extract.extract_listings(df).count() == 0
+    r = extract.extract_listings(df, selectors=sel).first()
+    assert (r.url, r.barrio, r.precio, r.area) == ("/x/M5", "Sur", 3000000, 50.0)
