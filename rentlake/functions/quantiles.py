@@ -94,8 +94,28 @@ def aggregate_with_quantiles(
         value_name[q.name] = by_text[text]
     size = estimated_bytes(df)
     known_small = size is not None and size <= SMALL_INPUT_BYTES and max_distinct >= DEFAULT_MAX_DISTINCT
-    sizes = max_distinct_per_group(df, keys, values) if max_distinct >= 0 and not known_small else {}
-    big = {name for name, size in sizes.items() if size > max_distinct}
+    if max_distinct < 0 or known_small:
+        return _aggregate(df, keys, aggs, quantiles, values, value_name, set(), final_rows, buckets)
+    # The check and the aggregate both read the input: compute it once, keep the
+    # small per-group result in the shared checkpoint folder, release the input.
+    from rentlake.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    level = df.storageLevel
+    owned = not (level.useMemory or level.useDisk)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
+    try:
+        sizes = max_distinct_per_group(cached, keys, values)
+        big = {name for name, n in sizes.items() if n > max_distinct}
+        result = _aggregate(cached, keys, aggs, quantiles, values, value_name, big, final_rows, buckets).checkpoint()
+    finally:
+        if owned:
+            cached.unpersist()
+    return result
+
+
+def _aggregate(df: DataFrame, keys: list[str], aggs: list[Column], quantiles: list[Quantile],
+               values: dict[str, Column], value_name: dict[str, str], big: set[str],
+               final_rows: int, buckets: int) -> DataFrame:
     fast = [F.percentile(_col(q.value).cast("double"), F.lit(q.prob)).alias(q.name)
             for q in quantiles if value_name[q.name] not in big]
     base_aggs = list(aggs) + fast
