@@ -73,7 +73,9 @@ def normalise_text(c: Column) -> Column:
 
 def csv_null(c: Column) -> Column:
     """Read ``''`` and ``'N/A'`` as missing, as a CSV reader does."""
-    return F.when(~c.isin(*CSV_NULL_TEXTS), c)
+    for text in CSV_NULL_TEXTS:
+        c = F.nullif(c, F.lit(text))
+    return c
 
 
 def parse_decimal(c: Column) -> Column:
