@@ -367,7 +367,11 @@ def derive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extraction_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Status of every page; pages that are not 'ok' are written to a quarantine table."""
+    """Status of every page; pages that are not 'ok' are written to a quarantine table.
+
+    Pages are parsed once; the statuses are written first, and the quarantine joins
+    pages to the non-'ok' statuses by page id: a broadcast join when they are few,
+    otherwise Spark's runtime bloom filter prunes the page side before its shuffle."""
     pages = read_table(spark, tables_dir, "listing_pages")
     status = extract.page_quality(pages, extract.extract_listings(pages))
     target = quarantine_dir or fresh_output_dir(spark, "page_quarantine")
