@@ -42,44 +42,46 @@ def question_intents(turns: DataFrame) -> DataFrame:
     return last_user_question(turns).select("conv_id", "question", intent_of(F.col("question")).alias("intent"))
 
 
-def _fact(intent: str, figure: Column, label: Column, value: Column, order: Column) -> Column:
-    return F.struct(F.lit(intent).alias("intent"), figure.cast("string").alias("figure"),
+def _fact(intent: str, figure: str | Column, label: Column, value: Column, order: int | Column,
+          present: Column | None = None) -> Column:
+    figure_col = F.lit(figure) if isinstance(figure, str) else figure
+    order_col = F.lit(order) if isinstance(order, int) else order
+    return F.struct(F.lit(intent).alias("intent"), figure_col.cast("string").alias("figure"),
                     label.cast("string").alias("label"), value.cast("double").alias("value"),
-                    order.cast("int").alias("ord"))
+                    order_col.cast("int").alias("ord"),
+                    (present if present is not None else F.lit(True)).alias("present"))
 
 
 def answer_figures(summary: DataFrame, drivers: DataFrame) -> DataFrame:
-    """The figures each intent answers with, one row per (intent, figure)."""
+    """The figures each intent answers with, one row per (intent, figure). A
+    figure taken from a list entry that does not exist (an empty ranking, fewer
+    than five neighbourhoods) is left out."""
     none = F.lit(None)
-    s = summary.select(
-        "*",
-        F.col("ranking_m2")[0].alias("_m2_first"),
-        F.try_element_at("ranking_m2", F.lit(-1)).alias("_m2_last"),
-    )
-    m2 = [
-        _fact("m2", F.lit("m2_max"), F.col("_m2_first.barrio"), F.col("_m2_first.mediana_valor_m2"), F.lit(0)),
-        _fact("m2", F.lit("m2_min"), F.col("_m2_last.barrio"), F.col("_m2_last.mediana_valor_m2"), F.lit(1)),
-        _fact("invest", F.lit("barrio_barato"), F.col("_m2_last.barrio"), F.col("_m2_last.mediana_valor_m2"), F.lit(0)),
-        _fact("invest", F.lit("barrio_caro"), F.col("_m2_first.barrio"), F.col("_m2_first.mediana_valor_m2"), F.lit(1)),
-        _fact("invest", F.lit("barrio_mas_ofertas"), F.col("top_barrios")[0]["barrio"],
-              F.col("top_barrios")[0]["cantidad_ofertas"], F.lit(2)),
-        _fact("zones", F.lit("total_barrios"), none, F.col("total_barrios"), F.lit(0)),
+    first_m2 = F.try_element_at("ranking_m2", F.lit(1))
+    last_m2 = F.try_element_at("ranking_m2", F.lit(-1))
+
+    def top(i: int) -> Column:
+        return F.try_element_at("top_barrios", F.lit(i))
+
+    facts = [
+        _fact("m2", "m2_max", first_m2["barrio"], first_m2["mediana_valor_m2"], 0, first_m2.isNotNull()),
+        _fact("m2", "m2_min", last_m2["barrio"], last_m2["mediana_valor_m2"], 1, last_m2.isNotNull()),
+        _fact("invest", "barrio_barato", last_m2["barrio"], last_m2["mediana_valor_m2"], 0, last_m2.isNotNull()),
+        _fact("invest", "barrio_caro", first_m2["barrio"], first_m2["mediana_valor_m2"], 1, first_m2.isNotNull()),
+        _fact("invest", "barrio_mas_ofertas", top(1)["barrio"], top(1)["cantidad_ofertas"], 2, top(1).isNotNull()),
+        _fact("zones", "total_barrios", none, F.col("total_barrios"), 0),
     ] + [
-        _fact("zones", F.lit(f"top_{i + 1}"), F.col("top_barrios")[i]["barrio"],
-              F.col("top_barrios")[i]["cantidad_ofertas"], F.lit(i + 1)) for i in range(5)
+        _fact("zones", f"top_{i}", top(i)["barrio"], top(i)["cantidad_ofertas"], i, top(i).isNotNull())
+        for i in range(1, 6)
     ] + [
-        _fact("price", F.lit(name), none, F.col(name), F.lit(i))
+        _fact("price", name, none, F.col(name), i)
         for i, name in enumerate(["total_inmuebles", "precio_mediana", "precio_media", "precio_min", "precio_max"])
     ]
-    from_summary = s.select(F.explode(F.array(*m2)).alias("f")).select("f.*")
-    # A figure whose source row is missing (e.g. fewer than five neighbourhoods) is dropped.
-    from_summary = from_summary.where(
-        ~(F.col("figure").startswith("top_") | F.col("figure").startswith("m2_")
-          | F.col("figure").startswith("barrio_")) | F.col("label").isNotNull())
+    from_summary = summary.select(F.explode(F.array(*facts)).alias("f")).select("f.*")
     from_drivers = drivers.select(
         _fact("drivers", F.concat(F.lit("r_"), F.col("variable")), none, F.col("r"), F.col("rank")).alias("f")
     ).select("f.*")
-    return from_summary.unionByName(from_drivers)
+    return from_summary.unionByName(from_drivers).where(F.col("present")).drop("present")
 
 
 def question_facts(intents: DataFrame, figures: DataFrame) -> DataFrame:

@@ -109,3 +109,15 @@ def test_question_facts_cover_intents(spark, sf001):
         assert by_intent["help"] == {None}
     if "drivers" in by_intent:
         assert by_intent["drivers"] == {"r_area", "r_habitaciones", "r_banos", "r_parqueaderos"}
+
+
+def test_facts_with_few_neighbourhoods(spark, listings):
+    two = listings.where(F.col("barrio").isin("Los Cerezos", "Villa Olmeda"))
+    parts = summary.summary_parts(two)
+    figures = chat.answer_figures(summary.market_summary(two, parts), market.price_drivers(parts["corr"]))
+    names = {(r.intent, r.figure) for r in figures.collect()}
+    assert ("zones", "top_2") in names and ("zones", "top_3") not in names
+    empty = listings.where(F.lit(False))
+    parts = summary.summary_parts(empty)
+    figures = chat.answer_figures(summary.market_summary(empty, parts), market.price_drivers(parts["corr"]))
+    assert {r.intent for r in figures.collect()} == {"zones", "price", "drivers"}
