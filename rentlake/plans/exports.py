@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators import dashboard, market, scoring, summary
+from rentlake.functions.quantiles import Quantile, aggregate_with_quantiles
+from rentlake.operators import dashboard, market, quality, scoring, summary
 from rentlake.operators.clean import with_price_per_m2, with_property_type
-from rentlake.schema import FACT_COLUMNS
+from rentlake.schema import CORRELATION_VARIABLES, FACT_COLUMNS
+from rentlake.session import fresh_output_dir
+from rentlake.sources import sinks
 from rentlake.sources.tables import read_table
 
 ROW_ID = "export_row"
@@ -169,7 +172,7 @@ def _corr_sql(a: str, b: str) -> str:
 
 
 def _correlation_sql() -> str:
-    from rentlake.schema import CORRELATION_VARIABLES as V
+    V = CORRELATION_VARIABLES
     cells = ", ".join(f"{_corr_sql(a, b)} AS {a}__{b}" for i, a in enumerate(V) for b in V[i:])
     rows = []
     for a in V:
@@ -539,14 +542,12 @@ def explain_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refreshed_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export rows (already clean) deduplicated by id in export order, then both
     quality rules."""
-    from rentlake.operators import quality
     exports = read_table(spark, tables_dir, "listing_exports")
     return quality.prepare_listings(exports, [ROW_ID]).select(ROW_ID, *FACT_COLUMNS)
 
 
 def refresh_fact_from_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the fact table from exports and overwrite it as Parquet."""
-    from rentlake.session import fresh_output_dir
     target = f"{out_dir or fresh_output_dir(spark, 'refreshed_fact')}/fact.parquet"
     refreshed_fact(spark, tables_dir).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -562,8 +563,6 @@ WHERE _rn = 1 AND NOT coalesce(contains(lower(servicio), 'venta'), false)
 
 def export_fact_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact rows with rent per m² as headed CSV and read them back typed."""
-    from rentlake.session import fresh_output_dir
-    from rentlake.sources import sinks
     rows = price_per_m2(spark, tables_dir)
     path = f"{out_dir or fresh_output_dir(spark, 'fact_csv')}/{sinks.FACT_CSV_NAME}"
     sinks.write_csv(rows, path)
@@ -581,7 +580,6 @@ EXPORT_FACT_CSV_SQL = _with_fact("SELECT export_row, " + ", ".join(
 def rent_by_type_and_bedrooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings, exact median and mean rent and median rent per m² per property
     type and bedroom count, to compare studio and apartment markets by size."""
-    from rentlake.functions.quantiles import Quantile, aggregate_with_quantiles
     df = load_exports(spark, tables_dir).where(F.col("habitaciones").isNotNull())
     out = aggregate_with_quantiles(
         df, ["tipo", "habitaciones"],

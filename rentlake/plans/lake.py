@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlake.functions import text as tx
 from rentlake.operators import extract, history, quality
 from rentlake.operators.clean import clean_listings as clean_rows
+from rentlake.operators.clean import with_price_per_m2, with_property_type
 from rentlake.operators.layout import spread_small_input
-from rentlake.schema import FACT_COLUMNS, RAW_FIELDS
+from rentlake.schema import FACT_COLUMNS, FACT_FIELDS, RAW_FIELDS
 from rentlake.session import fresh_output_dir
 from rentlake.sources import lake, sinks
 from rentlake.sources.tables import read_table
@@ -409,7 +411,6 @@ def export_raw_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Write raw rows in the positional CSV layout and read them back as text."""
     path = sinks.write_raw_csv(read_table(spark, tables_dir, "raw_listings"),
                                out_dir or fresh_output_dir(spark, "raw_csv"))
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("_c0", T.StringType())]
                           + [T.StructField(str(i), T.StringType()) for i in range(len(RAW_FIELDS))])
     back = spark.read.schema(schema).options(**sinks.CSV_READ_OPTIONS).csv(path)
@@ -473,9 +474,6 @@ def load_lake(spark: SparkSession, lake_root: str, portal: str = lake.PORTAL_FOL
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """Reload an exported fact table (Parquet, or headed CSV read with the fact
     types), adding rent per m² when missing and the property type."""
-    from rentlake.operators.clean import with_price_per_m2, with_property_type
-    from rentlake.schema import FACT_FIELDS
-    from pyspark.sql import types as T
     if path.rstrip("/").endswith(".csv"):
         header = spark.read.options(**sinks.CSV_READ_OPTIONS).csv(path).columns
         typed = {f.name: f for f in FACT_FIELDS}

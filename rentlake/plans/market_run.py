@@ -16,7 +16,7 @@ from rentlake.operators import market, quality, summary
 from rentlake.operators.clean import with_price_per_m2
 from rentlake.plans import exports
 from rentlake.schema import FACT_COLUMNS
-from rentlake.session import fresh_output_dir
+from rentlake.session import checkpoint_root, fresh_output_dir
 from rentlake.sources import sinks
 from rentlake.sources.tables import read_table
 
@@ -63,7 +63,6 @@ def run_market(spark: SparkSession, fact_source: DataFrame, out_dir: str, export
                exclude_sales: bool = True, price_bounds: bool = True, order: str = "export_row") -> MarketRun:
     """Prepare the fact table from a source of clean rows, compute the market
     tables and, if ``export``, write the fact table and every table as CSV."""
-    from rentlake.session import checkpoint_root
     checkpoint_root(spark)
     fact = quality.prepare_listings(fact_source, [order], True, exclude_sales, price_bounds)
     fact = fact.select(order, *FACT_COLUMNS)
