@@ -56,6 +56,7 @@ JOBS = {
     "approx_neighbourhood_count": exports.approx_neighbourhood_count,
     "rent_price_model": model.rent_price_model,
     "rent_by_type_and_bedrooms": exports.rent_by_type_and_bedrooms,
+    "neighbourhood_type_mix": exports.neighbourhood_type_mix,
     # Dashboard and search
     "dashboard_fact_load": exports.dashboard_fact_load,
     "market_kpis": exports.market_kpis,

@@ -7,7 +7,7 @@ DuckDB SQL over a view named ``listing_exports``; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.quantiles import Quantile, aggregate_with_quantiles
@@ -621,3 +621,21 @@ SELECT o.total_inmuebles, o.precio_mediana,
        (SELECT cantidad_ofertas FROM od WHERE rank = 1) AS ofertas
 FROM o
 """
+
+
+def neighbourhood_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per neighbourhood and property type: listings, their share of the
+    neighbourhood's listings and the exact median rent, to see where studios
+    concentrate and what they cost next to apartments."""
+    df = market.with_barrio(load_exports(spark, tables_dir))
+    out = aggregate_with_quantiles(df, ["barrio", "tipo"], [F.count(F.lit(1)).alias("inmuebles")],
+                                   [Quantile("mediana_precio", "precio")])
+    share = F.col("inmuebles") / F.sum("inmuebles").over(Window.partitionBy("barrio"))
+    return out.select("barrio", "tipo", "inmuebles", share.alias("participacion"), "mediana_precio")
+
+
+NEIGHBOURHOOD_TYPE_MIX_SQL = _with_fact("""
+, g AS (SELECT barrio, tipo, count(*) AS inmuebles, median(precio)::DOUBLE AS mediana_precio
+        FROM fact WHERE barrio IS NOT NULL GROUP BY barrio, tipo)
+SELECT barrio, tipo, inmuebles, inmuebles::DOUBLE / sum(inmuebles) OVER (PARTITION BY barrio) AS participacion,
+       mediana_precio FROM g""")

@@ -69,4 +69,4 @@ def test_hot_listing_id_is_combined_map_side(spark):
 
 def test_catalog_covers_every_job_module():
     from rentlake.plans.catalog import JOBS
-    assert len(JOBS) == 73 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) == 74 and all(callable(f) for f in JOBS.values())
