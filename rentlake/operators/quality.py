@@ -83,19 +83,22 @@ def prepare_listings(df: DataFrame, order: list[str], dedup: bool = True, exclud
 def quality_audit(df: DataFrame, order: list[str], lo: int = DEFAULT_PRICE_MIN,
                   hi: int = DEFAULT_PRICE_MAX) -> DataFrame:
     """One row of counts: input rows, duplicates, sales among the survivors,
-    out-of-range rents among the rest, and rows out. The counts add up."""
-    firsts = first_per_id(df.select("id", *order), order).select(*order).withColumn("_first", F.lit(True))
-    flagged = df.select("id", "servicio", "precio", *order).join(firsts, order, "left")
-    first = F.coalesce(F.col("_first"), F.lit(False))
-    sale = first & is_sale(F.col("servicio"))
-    outlier = first & ~sale & out_of_range(F.col("precio"), lo, hi)
-    return flagged.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~first).alias("duplicates"),
+    out-of-range rents among the rest, and rows out. The counts add up.
+
+    One pass: per id, its row count and the first row's title and rent (combined
+    map-side), then one global aggregate over the ids."""
+    first = F.min_by(F.struct("servicio", "precio"), _order_key(order))
+    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"), first.alias("f"))
+    sale = is_sale(F.col("f.servicio"))
+    outlier = ~sale & out_of_range(F.col("f.precio"), lo, hi)
+    return per_id.agg(
+        F.sum("n").cast("bigint").alias("rows_in"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("duplicates"),
         F.count_if(sale).alias("sales"),
         F.count_if(outlier).alias("out_of_range"),
-        F.count_if(first & ~sale & ~outlier).alias("rows_out"),
-    )
+        F.count_if(~sale & ~outlier).alias("rows_out"),
+    ).select(*[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+               for c in ("rows_in", "duplicates", "sales", "out_of_range", "rows_out")])
 
 
 def duplicate_report(df: DataFrame, order_col: str = "seq") -> DataFrame:
