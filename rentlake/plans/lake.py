@@ -17,7 +17,7 @@ from rentlake.operators.clean import clean_listings as clean_rows
 from rentlake.operators.clean import with_price_per_m2, with_property_type
 from rentlake.operators.layout import spread_small_input
 from rentlake.schema import FACT_COLUMNS, FACT_FIELDS, RAW_FIELDS
-from rentlake.session import fresh_output_dir
+from rentlake.session import checkpoint_root, fresh_output_dir
 from rentlake.sources import lake, sinks
 from rentlake.sources.tables import read_table
 
@@ -427,8 +427,12 @@ def stale_listings(spark: SparkSession, tables_dir: str, max_gap_days: int = 9)
     lake's newest snapshot: probably let or withdrawn. Built from the per-listing
     history (same rows as ``merge_listing_history``)."""
     rows = history_rows(spark, tables_dir)
-    hist = history.history_from_partials(history.history_partials(rows))
-    newest = rows.agg(F.max("snapshot")).scalar()
+    # The history (one row per listing) is read twice below: keep it once in the
+    # shared checkpoint folder instead of cleaning the lake twice.
+    checkpoint_root(spark)
+    hist = history.history_from_partials(history.history_partials(rows)).checkpoint()
+    # The lake's newest snapshot is the greatest last_seen of any listing.
+    newest = hist.agg(F.max("last_seen")).scalar()
     gap = F.datediff(newest, F.col("last_seen"))
     return (hist.where(gap > max_gap_days)
             .select("id", "last_seen", gap.alias("days_since"), "snapshots_seen", "barrio", "precio"))
