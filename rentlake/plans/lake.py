@@ -218,13 +218,19 @@ def dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small_input(history.dated_portal_rows(read_table(spark, tables_dir, "raw_listings")))
 
 
-def snapshot_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_survivors(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Per snapshot, the first row per id with the quality rules applied. Only
+    ``columns`` (all fact columns by default) are cleaned and carried through the
+    deduplication."""
     raw = dated_rows(spark, tables_dir)
-    return history.snapshot_survivors(clean_rows(raw, carry=["seq", "snapshot"], csv_nulls=True))
+    cleaned = clean_rows(raw, carry=["seq", "snapshot"], csv_nulls=True)
+    keep = ["seq", "snapshot", "id", "servicio", "precio"]
+    keep += [c for c in (columns or FACT_COLUMNS) if c not in keep]
+    return history.snapshot_survivors(cleaned.select(*keep))
 
 
 def snapshot_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.snapshot_price_trend(snapshot_survivors(spark, tables_dir))
+    return history.snapshot_price_trend(snapshot_survivors(spark, tables_dir, ["barrio", "area"]))
 
 
 _SNAPSHOT_ROWS_SQL = f"""
@@ -247,7 +253,7 @@ FROM g
 
 
 def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.listing_price_changes(snapshot_survivors(spark, tables_dir))
+    return history.listing_price_changes(snapshot_survivors(spark, tables_dir, []))
 
 
 LISTING_PRICE_CHANGES_SQL = f"""
