@@ -121,3 +121,15 @@ def test_facts_with_few_neighbourhoods(spark, listings):
     parts = summary.summary_parts(empty)
     figures = chat.answer_figures(summary.market_summary(empty, parts), market.price_drivers(parts["corr"]))
     assert {r.intent for r in figures.collect()} == {"zones", "price", "drivers"}
+
+
+def test_parameter_key_falls_back_on_collision(spark):
+    from pyspark.sql import functions as F
+    requests = spark.createDataFrame([(1, "budget", 1.0, 0.1, None, None, 3), (2, "budget", 2.0, 0.1, None, None, 3)],
+                                     "request_id bigint, mode string, amount double, tolerance double, "
+                                     "min_bedrooms int, barrios array<string>, n int")
+    params = scoring.request_parameters(requests)
+    assert scoring.collision_free(params).schema["pid"].dataType.simpleString() == "bigint"
+    clashing = params.withColumn("pid", F.lit(7).cast("bigint"))
+    fixed = scoring.collision_free(clashing)
+    assert fixed.select("pid").distinct().count() == 2
