@@ -20,7 +20,7 @@ def python_barrio(s):
     return None if s is None else re.split(r"\s{2,}", s)[0].title().strip()
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=14)), min_size=1, max_size=40))
 def test_title_strip_and_zone_cut_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
