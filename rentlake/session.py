@@ -46,7 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     an error, because a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    try:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    except Exception:
+        # A remote (Connect) session has no local SparkContext: the server's
+        # configuration is all there is.
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        return root.rstrip("/")
     if root and not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(root)
     if not root and jdir.isDefined():
