@@ -38,6 +38,7 @@ SHORT_SEGMENT_COST = 20
 BUCKETS = "key long, doc_id long, n int, own boolean, twin long"
 FILTER_BITS = 1 << 23
 BLOCK_ROWS = 2_000
+LOW_KEYS = 8
 
 
 def gram_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -233,12 +234,16 @@ def parity_sketch(grams: np.ndarray) -> bytes:
 
 
 def _near_pairs(batches, percent: int):
-    """Rows sorted by key and part: pairs from different groups whose sketches allow a link."""
-    def pairs(doc, group, n, sketch):
+    """Rows sorted by key and part: pairs from different groups whose sketches allow a link.
+
+    Near copies meet on many keys. ``low`` holds a document's smallest keys: a pair that shares
+    one of them below the current key was already compared there."""
+    def pairs(key, doc, group, n, sketch, low):
         width = min(map(len, sketch))
         sketch = np.stack([np.frombuffer(s, np.uint64) if len(s) == width else np.bitwise_xor.reduce(
             np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0) for s in sketch])
         doc, group, n = np.array(doc), np.array(group), np.array(n)
+        below = np.array([[k if k < key else key for k in keys] + [key] * (LOW_KEYS - len(keys)) for keys in low])
         step = max(1, (1 << 22) // (len(doc) * width))
         for lo in range(0, len(doc), step):
             one = slice(lo, lo + step)
@@ -247,7 +252,9 @@ def _near_pairs(batches, percent: int):
             for at in range(0, len(i), 1 << 14):
                 a, b = i[at:at + (1 << 14)] + lo, j[at:at + (1 << 14)]
                 differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-                ok = (100 + percent) * differ <= (100 - percent) * (n[a] + n[b])
+                a, b = (side[(100 + percent) * differ <= (100 - percent) * (n[a] + n[b])] for side in (a, b))
+                met = (below[a][:, :, None] == below[b][:, None, :]) & (below[a] < key)[:, :, None]
+                ok = ~met.any(axis=(1, 2))
                 yield from zip(doc[a[ok]].tolist(), doc[b[ok]].tolist(), strict=True)
 
     def batch_of(found):
@@ -256,14 +263,14 @@ def _near_pairs(batches, percent: int):
 
     last, rows, found = None, [], set()
     for batch in batches:
-        for *key, doc, group, n, sketch in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for *key, doc, group, n, sketch, low in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if key != last:
-                found.update(pairs(*zip(*rows, strict=True)) if len(rows) > 1 else ())
+                found.update(pairs(last[0], *zip(*rows, strict=True)) if len(rows) > 1 else ())
                 last, rows = key, []
-            rows.append((doc, group, n, sketch))
+            rows.append((doc, group, n, sketch, low))
         yield batch_of(found)
         found = set()
-    yield batch_of(set(pairs(*zip(*rows, strict=True))) if len(rows) > 1 else ())
+    yield batch_of(set(pairs(last[0], *zip(*rows, strict=True))) if len(rows) > 1 else ())
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -306,7 +313,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     part, other = F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.col("other")
     blocks = (open_rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .select("key", F.least(part, other).alias("x"), F.greatest(part, other).alias("y"), "doc_id", "component", "n"))
-    near = (blocks.join(sketch, "doc_id").select("key", "x", "y", "doc_id", "component", "n", "sketch")
+    low = open_rows.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, LOW_KEYS).alias("low"))
+    near = (blocks.join(sketch.join(low, "doc_id"), "doc_id").select("key", "x", "y", "doc_id", "component", "n", "sketch", "low")
             .repartition(n, "key", "x", "y").sortWithinPartitions("key", "x", "y")
             .mapInArrow(lambda b: _near_pairs(b, percent), "a long, b long").distinct())
     more = stored(verified(docs, near, size, percent), "verified-links")
