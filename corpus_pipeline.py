@@ -31,9 +31,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies, and one of repeated rows."""
-    groups = jaccard_join.similar_groups(docs).select(F.col("doc_id").alias("_doc"), "component")
+    groups = jaccard_join.similar_groups(docs).select(F.col("doc_id").alias("_doc"), F.col("component").alias("_group"))
     joined = docs.join(groups, F.col("doc_id") == F.col("_doc"), "left")
-    kept = joined.where(F.col("component").isNull() | (F.col("component") == F.col("doc_id")))
+    kept = joined.where(F.col("_group").isNull() | (F.col("_group") == F.col("doc_id")))
     return kept.select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
