@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.llm.components import components
-from rentlake.llm.tables import hash_range, shuffle_partitions, stored
+from rentlake.llm.tables import bound_batches, hash_range, shuffle_partitions, stored
 from rentlake.llm.words import mix, range_hashes, scan, text_chunks
 
 GRAM_BITS = 54
@@ -276,6 +276,7 @@ def _near_pairs(batches, percent: int):
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, component`` for documents linked to another one by n-grams of ``size`` words
     with a Jaccard similarity of at least ``percent`` in a hundred."""
+    bound_batches()
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     n = shuffle_partitions(docs)
     keys = docs.mapInArrow(lambda b: _bucket_rows(b, size, percent), BUCKETS)

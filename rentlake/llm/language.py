@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentlake.llm.tables import bound_batches
 from rentlake.llm.words import text_chunks
 
 SAMPLE_ROWS = 2_000
@@ -132,6 +133,7 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
     if model is None:
         return unknown
+    bound_batches()
 
     @F.arrow_udf(PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

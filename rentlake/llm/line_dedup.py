@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlake.llm.tables import hash_range, shuffle_partitions, text_key
+from rentlake.llm.tables import bound_batches, hash_range, shuffle_partitions, text_key
 
 STRIPPED = b" \t\n\x0b\x0c\r"
 LINE_SCHEMA = "key_hi long, key_lo long, doc_id long, text_key int, line int, n_lines int, settled boolean"
@@ -124,6 +124,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     """``doc_id, text_key, n_dropped, keep`` for every document that loses a line."""
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
+    bound_batches()
     source = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     lines = source.mapInArrow(lambda b: _line_rows(b, min_chars, min_docs), LINE_SCHEMA)
     n = shuffle_partitions(docs)

@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentlake.llm.tables import bound_batches
 from rentlake.llm.words import text_chunks
 
 MARK = "▁"
-TABLE_WORDS = 300_000
+TABLE_WORDS = 200_000
 PROBES = ("a b", "  a  b ", " ", "a\n b\t", f"x{MARK}y", "é 世 \U0001f600")
 
 
@@ -108,7 +109,7 @@ def encoded_batches(encoder: PieceEncoder, texts: pa.Array) -> tuple[np.ndarray,
     """Encode a column piece by piece (null as empty)."""
     texts = texts.fill_null("")
     ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-    for lo, hi, _, _ in text_chunks(texts, max_bytes=4 << 20):
+    for lo, hi, _, _ in text_chunks(texts):
         found = encoder.encode(texts.slice(lo, hi - lo))
         ids.append(found[0])
         sizes.append(found[1])
@@ -117,6 +118,7 @@ def encoded_batches(encoder: PieceEncoder, texts: pa.Array) -> tuple[np.ndarray,
 
 def encode(text: Column, model: bytes) -> Column:
     """Piece ids of a text column."""
+    bound_batches()
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -130,6 +132,7 @@ def encode(text: Column, model: bytes) -> Column:
 
 def decode(ids: Column, model: bytes) -> Column:
     """Text of a column of piece ids, by the library's own decoder."""
+    bound_batches()
 
     @F.arrow_udf(T.StringType())
     def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentlake.llm.tables import bound_batches
 from rentlake.llm.words import mix, scan, text_chunks
 
 SAMPLE_ROWS = 20_000
@@ -209,6 +210,7 @@ def quality_score(features: Column, trees: Trees) -> Column:
 
 def judge_quality(docs: DataFrame, trees: Trees | None, least_score: float = 0.3) -> DataFrame:
     """``doc_id``, the counts, the fixed rules' verdict and the final one for every document."""
+    bound_batches()
     found = docs.select("doc_id", statistics("text").alias("s")).select("doc_id", "s.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     score = quality_score(F.col("features"), trees) if trees else F.lit(None).cast("double")

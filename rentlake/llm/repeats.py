@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlake.llm.tables import hash_range, shuffle_partitions, text_key
+from rentlake.llm.tables import bound_batches, hash_range, shuffle_partitions, text_key
 from rentlake.llm.words import mix, scan, text_chunks
 
 SPAN = 20
@@ -153,6 +153,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, seed_words: int = SEED_WOR
     """
     if not 0 < seed_words <= span <= seed_words + 60:
         raise ValueError("seed_words must be at most span, and span at most 60 words longer")
+    bound_batches()
     source = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     seeds = source.mapInArrow(lambda b: _seed_rows(b, span, seed_words), SEED_SCHEMA)
     n = shuffle_partitions(docs)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.llm.pieces import PieceEncoder, encoded_batches, model_bytes
-from rentlake.llm.tables import stored
+from rentlake.llm.tables import bound_batches, stored
 from rentlake.llm.words import mix
 from rentlake.session import fresh_output_dir
 
@@ -75,6 +75,7 @@ def write_training_order(docs: DataFrame, model: bytes, path: str, key: int = 1,
                          shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Write the shards under ``path`` and return where each sequence lies:
     ``slot, doc_id, piece, n_tokens, shard, byte_offset``."""
+    bound_batches()
     vocabulary = PieceEncoder(model).library.vocab_size()
     kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
     width = np.dtype(kind).itemsize

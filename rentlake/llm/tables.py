@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.session import fresh_output_dir
@@ -34,3 +34,14 @@ def hash_range(column: Column, n: int) -> Column:
 def text_key(text: str = "text") -> Column:
     """Tells apart rows that share an id but hold different texts."""
     return F.hash(F.col(text))
+
+
+def bound_batches(rows: int = 2_000) -> None:
+    """Let no Arrow batch of the active session hold more than ``rows`` rows.
+
+    Spark's default of 10,000 whole texts can exceed a Python worker's memory. The setting
+    stays, because plans are executed after the operator returns; results do not depend on it.
+    """
+    conf, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= rows:
+        conf.set(name, rows)
