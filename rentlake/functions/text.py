@@ -30,7 +30,7 @@ LETTER_AFTER_OTHER = r"[^\pL ]\pL"
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction. No exponent, no spaces, no 'nan' or 'inf'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Title-case pieces: a leading run of non-letters, or a letter run with the
 # non-letters that follow it. Each piece starts a new word.
@@ -110,7 +110,7 @@ def contains_ci(c: Column, word: str) -> Column:
 
 # The last path segment that is exactly NNNN-NN-NN: the greedy prefix makes the
 # match end at the last such segment.
-DATE_SEGMENT_PATTERN = r"^(?:.*/)?([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/.*)?$"
+DATE_SEGMENT_PATTERN = r"^(?:.*/)?([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/.*)?\z"
 
 
 def date_segment(path: Column) -> Column:

@@ -24,16 +24,6 @@ SENTINEL_COLUMNS = ["area", "habitaciones", "banos", "parqueaderos"]
 TEXT_FIELDS = ["url", "url_img", "alt_img", "barrio", "titulo", "precio_str"]
 
 
-def name_raw_columns(df: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Rename positional columns ``'0'..'10'`` to the raw field names."""
-    carry = carry or []
-    positional = [str(i) for i in range(len(RAW_FIELDS))]
-    missing = [c for c in positional if c not in df.columns]
-    if missing:
-        raise ValueError(f"raw listing frame lacks positional columns {missing}")
-    return df.select(*carry, *(F.col(f"`{p}`").alias(name) for p, name in zip(positional, RAW_FIELDS)))
-
-
 def read_csv_nulls(df: DataFrame, columns: list[str]) -> DataFrame:
     """Treat ``''`` and ``'N/A'`` as missing in the given text columns."""
     return df.withColumns({c: tx.csv_null(F.col(c)) for c in columns})

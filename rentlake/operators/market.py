@@ -146,10 +146,13 @@ def m2_ranking_from_stats(stats: DataFrame) -> DataFrame:
 def pearson(x: str, y: str) -> Column:
     """Pairwise-complete Pearson r; null below two pairs or for a constant column."""
     sxx, syy = F.regr_sxx(F.col(y), F.col(x)), F.regr_syy(F.col(y), F.col(x))
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    # Merged partial sums of a constant column can leave a tiny variance, so compare its bounds.
+    varies = [F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c))) for c in (x, y)]
     r = F.try_divide(F.regr_sxy(F.col(y), F.col(x)), F.sqrt(sxx * syy))
     if x == y:
         r = F.when(sxx > 0, F.lit(1.0))
-    return F.when(F.regr_count(F.col(y), F.col(x)) >= 2, r)
+    return F.when(varies[0] & varies[1], r)
 
 
 def correlation_matrix(df: DataFrame, variables: list[str] | None = None) -> DataFrame:

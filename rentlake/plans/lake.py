@@ -14,12 +14,12 @@ from pyspark.sql import types as T
 from rentlake.functions import text as tx
 from rentlake.operators import extract, history, quality
 from rentlake.operators.clean import clean_listings as clean_rows
-from rentlake.operators.clean import with_price_per_m2, with_property_type
+from rentlake.operators.clean import coerce_numeric, read_csv_nulls, with_price_per_m2, with_property_type
 from rentlake.operators.layout import spread_small_input
 from rentlake.schema import FACT_COLUMNS, FACT_FIELDS, RAW_FIELDS
 from rentlake.session import checkpoint_root, fresh_output_dir
 from rentlake.sources import lake, sinks
-from rentlake.sources.tables import read_table
+from rentlake.sources.tables import read_table, table_path
 
 
 def cleaned_raw(spark: SparkSession, tables_dir: str, carry: list[str] | None = None) -> DataFrame:
@@ -282,17 +282,19 @@ def merge_snapshots(rows: DataFrame, store_dir: str) -> None:
      .partitionBy("snapshot_key").parquet(store_dir))
 
 
-def read_history(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The per-listing history table folded from the store."""
-    return history.history_from_partials(spark.read.parquet(store_dir).drop("snapshot_key"))
+def read_history(spark: SparkSession, store_dir: str, schema: T.StructType | None = None) -> DataFrame:
+    """The per-listing history table folded from the store; ``schema`` lets the store be empty."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return history.history_from_partials(reader.parquet(store_dir).drop("snapshot_key"))
 
 
 def merge_listing_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge every dated CSV snapshot into the history store and return the
     per-listing history table."""
     store_dir = store_dir or fresh_output_dir(spark, "listing_history")
-    merge_snapshots(history_rows(spark, tables_dir), store_dir)
-    return read_history(spark, store_dir)
+    rows = history_rows(spark, tables_dir)
+    merge_snapshots(rows, store_dir)
+    return read_history(spark, store_dir, history.history_partials(rows).schema)
 
 
 MERGE_LISTING_HISTORY_SQL = f"""
@@ -319,6 +321,9 @@ def newest_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_fact_from_csv_lake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Newest CSV folder -> clean -> first row per id -> quality rules, written as
     Parquet and CSV; returns the written fact table."""
+    missing = set(RAW_FIELDS) - set(spark.read.parquet(table_path(tables_dir, "raw_listings")).columns)
+    if missing:
+        raise ValueError(f"the stored CSV rows lack the raw columns {sorted(missing)}")
     rows = clean_rows(newest_csv_rows(spark, tables_dir), carry=["seq"], csv_nulls=True)
     fact = quality.prepare_listings(rows, ["seq"]).select("seq", *FACT_COLUMNS)
     paths = sinks.write_fact(fact, out_dir or fresh_output_dir(spark, "fact_from_csv_lake"))
@@ -398,7 +403,8 @@ def land_page_snapshot(spark: SparkSession, tables_dir: str, table_dir: str | No
         {"portal": tx.first_segment(F.col("path")), "snapshot": snap})
     target = table_dir or fresh_output_dir(spark, "landed_pages")
     sinks.land_pages(dated, target)
-    landed = spark.read.parquet(target)
+    # Declared types: nothing may have been landed, and a portal named 007 stays text.
+    landed = spark.read.schema(dated.schema).parquet(target)
     return landed.groupBy(F.col("portal").cast("string").alias("portal"),
                           F.col("snapshot").cast("string").alias("snapshot")).agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("html") == "").alias("empty_pages"))
@@ -456,29 +462,40 @@ FROM h, n WHERE date_diff('day', last_seen, newest) > 9
 
 # --- a lake of files --------------------------------------------------------------------
 
+def listing_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """``uri, pos`` and the 13 fact columns of a CSV file or a folder of them. Raw files are
+    cleaned, files with the fact columns are taken as clean; '' and 'N/A' are missing."""
+    raw, clean = lake.read_listing_csv(spark, path)
+    typed = coerce_numeric(read_csv_nulls(clean, FACT_COLUMNS)).select("uri", "pos", *FACT_COLUMNS)
+    return clean_rows(raw, carry=["uri", "pos"], csv_nulls=True).select("uri", "pos", *FACT_COLUMNS).unionByName(typed)
+
+
 def load_lake(spark: SparkSession, lake_root: str, portal: str = lake.PORTAL_FOLDER) -> DataFrame:
     """Load a lake of files: the cards of the newest folder of ``*.html`` pages if
     the lake has any page, else the rows of the newest folder of ``*.csv`` files;
     cleaned, not deduplicated. Only the winning folder's files are opened."""
-    html = lake.lake_file_paths(spark, lake_root, "*.html")
-    if html.limit(1).count() > 0:
-        newest = lake.newest_folder_files(html.select("path"), portal).select("path")
-        uris = [r.uri for r in html.join(newest, "path", "left_semi").select("uri").collect()]
-        pages = lake.read_html_pages(spark, uris).join(html.select("uri", "path"), "uri")
-        cards = extract.extract_listings(pages.select("path", "html"), keys=["path"])
-        rows = clean_rows(cards, carry=["path", "pos"], csv_nulls=False)
-        return rows.select(F.lit("html").alias("source"), "path", "pos", *FACT_COLUMNS)
-    csv = lake.lake_file_paths(spark, lake_root, "*.csv")
-    if csv.limit(1).count() == 0:
-        raise ValueError(f"the lake at {lake_root} holds neither saved pages nor CSV files")
-    newest = lake.newest_folder_files(csv.select("path"), portal).select("path")
-    files = csv.join(newest, "path", "left_semi").select("uri", "path").collect()
-    parts = [lake.read_raw_csv(spark, f.uri).withColumn("path", F.lit(f.path)) for f in files]
-    raw = parts[0]
-    for p in parts[1:]:
-        raw = raw.unionByName(p)
-    rows = clean_rows(raw, carry=["path", "row_in_file"], csv_nulls=True)
-    return rows.select(F.lit("csv").alias("source"), "path", F.col("row_in_file").alias("pos"), *FACT_COLUMNS)
+    for source, glob in (("html", "*.html"), ("csv", "*.csv")):
+        folder = lake.newest_folder(lake.lake_file_paths(spark, lake_root, glob).select("path"), portal)
+        if folder is None:
+            continue
+        place = f"{lake_root.rstrip('/')}/{folder}".rstrip("/")
+        if source == "html":
+            cards = extract.extract_listings(lake.read_html_pages(spark, place), keys=["uri"])
+            rows = clean_rows(cards, carry=["uri", "pos"], csv_nulls=False)
+        else:
+            rows = listing_csv_rows(spark, place)
+        name = F.element_at(F.split("uri", "/"), -1)
+        path = F.concat(F.lit(f"{folder}/" if folder else ""), name)
+        return rows.select(F.lit(source).alias("source"), path.alias("path"), "pos", *FACT_COLUMNS)
+    raise ValueError(f"the lake at {lake_root} holds neither saved pages nor CSV files")
+
+
+def build_fact_from_files(spark: SparkSession, lake_root: str, out_dir: str | None = None) -> DataFrame:
+    """A lake of files to the fact table: load its newest folder, keep the first row per id
+    (by path, then position), apply the quality rules, write Parquet and CSV."""
+    fact = quality.prepare_listings(load_lake(spark, lake_root), ["path", "pos"]).select("path", "pos", *FACT_COLUMNS)
+    paths = sinks.write_fact(fact, out_dir or fresh_output_dir(spark, "fact_from_files"))
+    return spark.read.parquet(paths["parquet"])
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -498,8 +515,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def prepare_fact_csv(spark: SparkSession, path: str, exclude_sales: bool = True, price_bounds: bool = True) -> DataFrame:
-    """A headed fact CSV (already clean) to fact rows: typed read, file order kept
-    as ``seq`` (the read is not split, so ids rise in file order), then the first
-    row per id and the switchable quality rules."""
-    fact = read_fact(spark, path).withColumn("seq", F.monotonically_increasing_id())
-    return quality.prepare_listings(fact, ["seq"], True, exclude_sales, price_bounds)
+    """A headed listing CSV, one file or a folder of part files, to fact rows with rent per
+    m²: the first row per id in order of file name and position, then the quality rules."""
+    rows = quality.prepare_listings(listing_csv_rows(spark, path), ["uri", "pos"], True, exclude_sales, price_bounds)
+    return with_price_per_m2(rows.select(*FACT_COLUMNS))

@@ -20,6 +20,8 @@ from rentlake.session import checkpoint_root, fresh_output_dir
 from rentlake.sources import sinks
 from rentlake.sources.tables import read_table
 
+# Tables whose size grows with the listings; they are written in parallel.
+PER_LISTING_TABLES = ("extremos_precio", "fact_con_valor_m2")
 # The BI table names, in export order, with the market table each holds.
 MARKET_TABLE_NAMES = [
     "extremos_precio", "distribucion_geografica", "tendencia_central", "fact_con_valor_m2",
@@ -77,7 +79,7 @@ def run_market(spark: SparkSession, fact_source: DataFrame, out_dir: str, export
     for name in MARKET_TABLE_NAMES:
         if export:
             path = f"{out_dir}/bi/{name}.csv"
-            sinks.write_csv(tables[name], path, single_file=name != "fact_con_valor_m2")
+            sinks.write_csv(tables[name], path, single_file=name not in PER_LISTING_TABLES)
             files[name] = path
     # One pass over the (cached) tables counts them all; every name appears, with 0 if empty.
     tagged = [tables[name].select(F.lit(name).alias("table_name")) for name in MARKET_TABLE_NAMES]

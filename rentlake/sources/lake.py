@@ -9,38 +9,49 @@ single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rentlake.functions import text as tx
 from rentlake.schema import FACT_COLUMNS, RAW_FIELDS
+from rentlake.sources import csv_files
 
-PORTAL_FOLDER = "alquileres"
+# Ship the CSV reader by value so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(csv_files)
 
+PORTAL_FOLDER = "alquileres"
 
-def newest_folder_files(paths: DataFrame, portal: str = PORTAL_FOLDER) -> DataFrame:
-    """Files of the one newest dated folder, ranked by path as text.
 
-    The search base is ``{portal}/`` when any path lies under it, else the whole
-    lake. Files rank by (last exactly-dated segment or '', folder) as text; the
-    folder of the top file wins and only files directly in it are kept."""
+def _dated_files(paths: DataFrame, portal: str) -> tuple[DataFrame, Column]:
+    """Files of the search base (``{portal}/`` when any path lies under it, else the whole
+    lake) and the winning (snapshot, folder) as a one-row aggregate."""
     prefix = portal.rstrip("/") + "/"
     files = paths.select("path").distinct().select(
         "path", tx.parent_folder(F.col("path")).alias("folder"), tx.date_segment(F.col("path")).alias("snapshot"))
     has_portal = files.agg(F.max(F.col("path").startswith(prefix))).scalar()
     base = files.where(~F.coalesce(has_portal, F.lit(False)) | F.col("path").startswith(prefix))
-    winner = base.agg(F.max(F.struct(F.coalesce("snapshot", F.lit("")).alias("s"),
-                                     F.col("folder").alias("f")))).scalar()
-    kept = base.where(F.col("folder") == winner.getField("f"))
+    return base, F.max(F.struct(F.coalesce("snapshot", F.lit("")).alias("s"), F.col("folder").alias("f")))
+
+
+def newest_folder_files(paths: DataFrame, portal: str = PORTAL_FOLDER) -> DataFrame:
+    """Files of the one newest dated folder, ranked by path as text.
+
+    Files rank by (last exactly-dated segment or '', folder) as text; the
+    folder of the top file wins and only files directly in it are kept."""
+    base, winner = _dated_files(paths, portal)
+    kept = base.where(F.col("folder") == base.agg(winner).scalar().getField("f"))
     return kept.select("path", "folder", "snapshot",
                        F.row_number().over(Window.orderBy("path")).cast("int").alias("rank"))
 
 
 def newest_folder(paths: DataFrame, portal: str = PORTAL_FOLDER) -> str | None:
     """The winning folder of :func:`newest_folder_files`, as one string (or None)."""
-    row = newest_folder_files(paths, portal).select("folder").limit(1).collect()
-    return row[0]["folder"] if row else None
+    base, winner = _dated_files(paths, portal)
+    row = base.agg(winner.alias("w")).first()
+    return row["w"]["f"] if row["w"] else None
 
 
 def rows_in_folder(df: DataFrame, folder: str | None, path_col: str = "path") -> DataFrame:
@@ -65,46 +76,31 @@ def lake_file_paths(spark: SparkSession, lake_root: str, glob: str) -> DataFrame
 
 
 def _uri_tail(root: str) -> str:
-    import re
     tail = root.split(":", 1)[-1].lstrip("/")
     return re.escape(tail)
 
 
-def read_html_pages(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Whole HTML files as ``(uri, html)``; each file is one row."""
-    if not uris:
-        return spark.createDataFrame([], "uri string, html string")
-    df = spark.read.text(uris, wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("html"))
-
-
-def read_raw_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """One lake CSV file as text: an optional leading unnamed index column, then
-    the 11 raw fields under headers ``0``..``10``. Other widths are rejected.
-    ``''`` and ``'N/A'`` are read as missing, as a CSV reader does."""
-    header = spark.read.option("header", "true").csv(uri).columns
-    names = [c for c in header if c not in ("_c0", "")]
-    index = [c for c in header if c in ("_c0", "")]
-    if len(names) != len(RAW_FIELDS):
-        raise ValueError(f"{uri}: {len(names)} data columns, a raw lake file has {len(RAW_FIELDS)}")
-    fields = [T.StructField(c if c else "_c0", T.StringType()) for c in header]
-    df = (spark.read.schema(T.StructType(fields)).option("header", "true").option("multiLine", "true")
-          .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
-          .option("ignoreTrailingWhiteSpace", "false").csv(uri))
-    row = F.col(fields[0].name).try_cast("int") if index else F.monotonically_increasing_id().cast("int")
-    return df.select(F.lit(uri).alias("uri"), row.alias("row_in_file"),
-                     *[F.col(f"`{n}`").alias(raw) for n, raw in zip(names, RAW_FIELDS)])
-
-
-def read_lake_csv(spark: SparkSession, uri: str) -> tuple[str, DataFrame]:
-    """A lake CSV file as ``('raw', rows)`` when it holds the 11 positional raw
-    fields (after an optional index column), or ``('clean', rows)`` when it holds
-    the 13 fact columns or more; any other width is rejected."""
-    header = [c for c in spark.read.option("header", "true").csv(uri).columns if c not in ("_c0", "")]
-    if len(header) == len(RAW_FIELDS):
-        return "raw", read_raw_csv(spark, uri)
-    if len(header) >= len(FACT_COLUMNS) and set(FACT_COLUMNS) <= set(header):
-        return "clean", spark.read.options(header="true", escape='"', multiLine="true",
-                                           ignoreLeadingWhiteSpace="false",
-                                           ignoreTrailingWhiteSpace="false").csv(uri)
-    raise ValueError(f"{uri}: {len(header)} data columns is neither a raw nor a clean lake file")
+def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``path`` and whole ``content`` of the files at or directly in ``path``."""
+    literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(literal).select("path", "content")
+
+
+def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.html`` files of a folder as ``(uri, html)``, one row per file."""
+    return _files(spark, folder, "*.html").select(F.col("path").alias("uri"), F.col("content").cast("string").alias("html"))
+
+
+def read_listing_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Listing rows of a CSV file, or of a folder's files, whatever their number: first the
+    raw ones (11 text fields), then the clean ones (13 fact columns as text). Both carry
+    ``uri`` and ``pos``, the 0-based row in its file; any other width is an error."""
+    width, columns = len(RAW_FIELDS), list(FACT_COLUMNS)
+    rows = _files(spark, path, "*").where(~F.element_at(F.split("path", "/"), -1).rlike("^[_.]")).mapInArrow(
+        lambda batches: csv_files.rows_from_batches(batches, width, columns),
+        "path string, pos int, is_raw boolean, values array<string>")
+
+    def named(part: DataFrame, names: list[str]) -> DataFrame:
+        return part.select(F.col("path").alias("uri"), "pos", *[F.col("values")[i].alias(n) for i, n in enumerate(names)])
+
+    return named(rows.where("is_raw"), RAW_FIELDS), named(rows.where("NOT is_raw"), columns)

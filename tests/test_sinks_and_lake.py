@@ -6,10 +6,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentlake.plans import lake
-from rentlake.schema import RAW_FIELDS
+from rentlake.schema import FACT_COLUMNS, RAW_FIELDS
 from rentlake.sources import lake as lake_src
 from rentlake.sources import sinks
 from rentlake.sources.tables import read_table
@@ -84,21 +85,21 @@ def test_file_lake_newest_folder_and_readers(spark):
     newest = lake_src.newest_folder_files(paths).orderBy("rank").collect()
     assert [r.path for r in newest] == ["alquileres/02/2026-04-28/pagina_10.html",
                                         "alquileres/02/2026-04-28/pagina_2.html"]
-    uris = [r.uri for r in paths.join(lake_src.newest_folder_files(paths), "path").collect()]
-    pages = lake_src.read_html_pages(spark, uris)
+    pages = lake_src.read_html_pages(spark, os.path.join(root, "alquileres/02/2026-04-28"))
     assert sorted(len(r.html) for r in pages.collect()) == [len(card), 2 * len(card)]
+
+
+def test_lake_csv_files(spark):
+    root = fresh("csv")
     header = "," + ",".join(str(i) for i in range(11)) + "\n"
-    write_file(root, "csv/alquileres/2026-04-28/pagina_1.csv",
-               header + '0,/x/M1,i,"a, b", LOS CEREZOS ,T,$ 1,1,45.0,2,1.0,0\n1,,,,N/A,,,,,,,\n')
-    write_file(root, "csv/alquileres/2026-04-28/bad.csv", "a,b\n1,2\n")
-    good = lake_src.read_raw_csv(spark, os.path.join(root, "csv/alquileres/2026-04-28/pagina_1.csv")).collect()
+    write_file(root, "good/pagina_1.csv", header + '0,/x/M1,i,"a, b", LOS CEREZOS ,T,$ 1,1,45.0,2,1.0,0\n1,,,,N/A,,,,,,,\n')
+    write_file(root, "bad/pagina_1.csv", "a,b\n1,2\n")
+    raw, clean = lake_src.read_listing_csv(spark, f"{root}/good")
+    good = raw.orderBy("pos").collect()
     assert good[0].alt_img == "a, b" and good[0].barrio == " LOS CEREZOS " and good[1].barrio == "N/A"
-    assert good[1].url is None and good[0].row_in_file == 0
-    try:
-        lake_src.read_raw_csv(spark, os.path.join(root, "csv/alquileres/2026-04-28/bad.csv"))
-        raise AssertionError("a two-column file must be rejected")
-    except ValueError:
-        pass
+    assert [r.pos for r in good] == [0, 1] and clean.count() == 0
+    with pytest.raises(Exception, match="neither a raw nor a clean"):
+        lake_src.read_listing_csv(spark, f"{root}/bad")[0].collect()
 
 
 def test_load_listings_prefers_pages(spark, sf001):
@@ -159,24 +160,40 @@ def test_literal_keyword(spark, sf001):
     assert regex is not None and regex.hits > 0 and literal is None
 
 
-def test_lake_csv_kinds_and_fact_csv(spark, sf0001):
-    root = fresh("kinds")
-    header = "," + ",".join(str(i) for i in range(11)) + "\n"
-    write_file(root, "raw.csv", header + "0,/x/M1,i,a,Sur,T,$ 1,1,45.0,2,1.0,0\n")
-    kind, rows = lake_src.read_lake_csv(spark, os.path.join(root, "raw.csv"))
-    assert kind == "raw" and rows.count() == 1
+def test_fact_csv_of_any_number_of_files(spark, sf0001):
+    """The first copy of a listing survives whether the CSV has one part file or several."""
     from rentlake.plans import exports
-    out = fresh("factcsv")
-    path = f"{out}/{sinks.FACT_CSV_NAME}"
-    sinks.write_csv(exports.price_per_m2(spark, sf0001).drop("export_row").coalesce(1), path)
-    kind, rows = lake_src.read_lake_csv(spark, path)
-    assert kind == "clean" and rows.count() == 200
-    prepared = lake.prepare_fact_csv(spark, path).collect()
-    expected = exports.refreshed_fact(spark, sf0001).count()
-    assert len(prepared) == expected
-    write_file(root, "bad.csv", "a,b,c\n1,2,3\n")
-    try:
-        lake_src.read_lake_csv(spark, os.path.join(root, "bad.csv"))
-        raise AssertionError("a three-column file must be rejected")
-    except ValueError:
-        pass
+    rows = spark.read.parquet(f"{sf0001}/listing_exports.parquet").orderBy("export_row")
+    expected = sorted(map(tuple, exports.refreshed_fact(spark, sf0001).drop("export_row").collect()), key=repr)
+    for parts in (1, 3):
+        path = f"{fresh('factcsv')}/fact.csv"
+        spread = rows.repartitionByRange(parts, "export_row").sortWithinPartitions("export_row")
+        sinks.write_csv(spread.select(*FACT_COLUMNS), path)
+        got = lake.prepare_fact_csv(spark, path)
+        assert sorted(map(tuple, got.drop("valor_m2").collect()), key=repr) == expected
+
+
+def test_every_page_of_a_lake_with_odd_file_names(spark):
+    """Spaces, accents, percent signs and empty files in the lake's names, made up for this test."""
+    root = fresh("odd lake")
+    for i, name in enumerate(("pagina 2.html", "página%201.html", "a+b.html")):
+        write_file(root, f"alquileres/2026-04-28/{name}", f"<div class='property-card__container'><a href='/x/M{i}'></a></div>")
+    write_file(root, "alquileres/2026-04-28/vacia.html", "")
+    got = {r.path: r.id for r in lake.load_lake(spark, root).collect()}
+    assert got == {"alquileres/2026-04-28/pagina 2.html": "M0", "alquileres/2026-04-28/página%201.html": "M1",
+                   "alquileres/2026-04-28/a+b.html": "M2"}
+    assert lake.build_fact_from_files(spark, root, fresh("fact")).count() == 0  # a price of 0 is out of range
+
+
+def test_undated_rows_and_numeric_portals(spark):
+    """Made-up tables: nothing dated gives empty results; a portal named 007 keeps its name."""
+    for path, landed in (("sin_fecha/p.html", []), ("007/2026-04-28/p.html", [("007", "2026-04-28", 1, 0)])):
+        tables = fresh("tables")
+        spark.createDataFrame([(1, path, None, "<p>")], "page_id long, path string, saved_at timestamp, html string").write.parquet(f"{tables}/listing_pages.parquet")
+        assert [tuple(r) for r in lake.land_page_snapshot(spark, tables).collect()] == landed
+        raw = spark.createDataFrame([(1, path, 0)], "seq long, path string, row_in_file int")
+        raw.select("*", F.lit(None).cast("timestamp").alias("saved_at"), *[F.lit(None).cast("string").alias(c) for c in RAW_FIELDS]).write.parquet(f"{tables}/raw_listings.parquet")
+        assert lake.merge_listing_history(spark, tables).count() == 0
+    raw.write.parquet(f"{tables}/narrow/raw_listings.parquet")
+    with pytest.raises(ValueError, match="lack the raw columns"):
+        lake.build_fact_from_csv_lake(spark, f"{tables}/narrow")

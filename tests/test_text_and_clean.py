@@ -41,12 +41,12 @@ def test_title_case_examples(spark):
 
 
 def test_numeric_text_and_price_digits(spark):
-    texts = ["2.0", "-1", "nan", "2d", "abc", ".5", "+3.9", "", None, "1443240000"]
+    texts = ["2.0", "-1", "nan", "2d", "abc", ".5", "+3.9", "", None, "1443240000", "2\n"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     rows = df.select(tx.parse_decimal(F.col("s")).alias("d"),
                      tx.truncate_to(tx.parse_decimal(F.col("s")), "int").alias("i")).collect()
-    assert [r.d for r in rows] == [2.0, -1.0, None, None, None, 0.5, 3.9, None, None, 1443240000.0]
-    assert [r.i for r in rows] == [2, -1, None, None, None, 0, 3, None, None, 1443240000]
+    assert [r.d for r in rows] == [2.0, -1.0, None, None, None, 0.5, 3.9, None, None, 1443240000.0, None]
+    assert [r.i for r in rows] == [2, -1, None, None, None, 0, 3, None, None, 1443240000, None]
     prices = ["$ 1.450.000", "$1.500.000,50", "Consultar", None, "9" * 25, "$ ²3"]
     df = spark.createDataFrame([(p,) for p in prices], "s string")
     got = [r.p for r in df.select(tx.digits_price(F.col("s")).alias("p")).collect()]
@@ -58,20 +58,18 @@ def raw_frame(spark, rows):
 
 
 def test_clean_listings_known_rows(spark):
-    # Two made-up raw rows, as CSV text, with their known cleaned values.
+    # Two raw rows written for this test, as CSV text, with their cleaned values.
     rows = [
-        (1, "/inmueble/arriendo-apartamento-bogota-M6376734", "img.jpg", " foto apto ", " SUCRE ", " ARRIENDO ",
-         "$1.800.000", "1800000", "-1.0", "1", "-1.0", "0"),
-        (2, "/inmueble/x-M6017977", "img", "foto", "LA CASTELLANA   Zona Urbana", "ARRIENDO", "$2.000.000",
-         "2000000", "50.0", "2", "1.0", "1"),
+        (1, "/arriendo/estudio-M70412", "a.png", " vista al parque ", " EL RECREO ", " ESTUDIO AMOBLADO ",
+         "$ 975.000", "975000", "-1.0", "1", "-1.0", "2"),
+        (2, "/x-M8", "b.png", "sala", "LOS CEREZOS   Zona Norte", "CASA", "$ 3.250.000", "3250000", "96.5", "4", "2.5", "1"),
     ]
     out = {r.seq: r for r in clean_listings(raw_frame(spark, rows), carry=["seq"]).collect()}
     a, b = out[1], out[2]
-    assert (a.barrio, a.servicio, a.alt_img, a.id) == ("Sucre", "Arriendo", "Foto Apto", "M6376734")
-    assert a.area is None and a.habitaciones == 1 and a.banos is None and a.parqueaderos == 0
-    assert a.link == tx.DEFAULT_BASE_URL + "/inmueble/arriendo-apartamento-bogota-M6376734"
-    assert a.precio == 1800000
-    assert b.barrio == "La Castellana" and b.area == 50.0 and b.id == "M6017977"
+    assert (a.barrio, a.servicio, a.alt_img, a.id) == ("El Recreo", "Estudio Amoblado", "Vista Al Parque", "M70412")
+    assert a.area is None and a.habitaciones == 1 and a.banos is None and a.parqueaderos == 2
+    assert a.link == tx.DEFAULT_BASE_URL + "/arriendo/estudio-M70412" and a.precio == 975000
+    assert (b.barrio, b.area, b.banos, b.id) == ("Los Cerezos", 96.5, 2.5, "M8")
 
 
 def test_clean_listings_odd_rows(spark):
