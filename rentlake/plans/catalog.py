@@ -19,6 +19,9 @@ JOBS = {
     "build_fact_from_html_lake": lake.build_fact_from_html_lake,
     "build_fact_from_csv_lake": lake.build_fact_from_csv_lake,
     "load_listings": lake.load_listings,
+    # From files: the argument is the lake's folder, or the CSV's path
+    "build_fact_from_files": lake.build_fact_from_files,
+    "prepare_fact_csv": lake.prepare_fact_csv,
     "refresh_fact_from_export": exports.refresh_fact_from_export,
     "extraction_quarantine": lake.extraction_quarantine,
     # Lake and history
