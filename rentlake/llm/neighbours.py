@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, with collision counting.
 
 Vectors are dealt to blocks of bounded size. A block keeps one sorted array per random
-projection. A query opens a window around its own position in every array and widens all
+projection. A query opens a window around its own position in the arrays where it lies
+furthest out: there windows hold few vectors, and near ones stand out most. It widens all
 windows step by step (virtual rehashing) until enough vectors collide with it in enough
-projections; those are verified with the exact inner product. Queries visit every block as
+arrays; those are verified with the exact inner product. Queries visit every block as
 a stream, so memory is bounded by a block and a batch of queries.
 
 An extra coordinate makes all vectors equally long, so that a large inner product is a
@@ -22,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 8_192
-PROJECTIONS = 96
-AGREEMENT = 0.6
-SHARE = 0.4
+PROJECTIONS = 384
+OPENED = 32
+AGREEMENT = 0.3
+SHARE = 0.2
 
 
 class Block:
@@ -35,33 +37,35 @@ class Block:
         rng = np.random.default_rng(seed)
         self.directions = rng.standard_normal((vectors.shape[1] + 1, PROJECTIONS))
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
-        shadow = np.column_stack([vectors, rest]) @ self.directions / longest
-        self.order = np.ascontiguousarray(np.argsort(shadow, axis=0).T)
-        self.sorted = np.ascontiguousarray(np.sort(shadow, axis=0).T)
+        shadow = np.ascontiguousarray((np.column_stack([vectors, rest]) @ self.directions / longest).T)
+        self.order = np.argsort(shadow, axis=1).astype(np.int32)
+        self.sorted = np.take_along_axis(shadow, self.order, axis=1)
 
-    def candidates(self, query: np.ndarray, share: float) -> np.ndarray:
-        """Vectors that collide with the query in ``AGREEMENT`` of the projections, at the
-        smallest window width at which at least ``share`` of the block does."""
+    def candidates(self, query: np.ndarray, enough: float) -> np.ndarray:
+        """Vectors that collide with the query in ``AGREEMENT`` of the opened arrays, at the
+        smallest window width at which at least ``enough`` of them do."""
         centre = (query / np.sqrt((query**2).sum())) @ self.directions[:-1]
-        hits = np.zeros(len(self.ids), np.uint8)
-        low = high = [int(np.searchsorted(a, c)) for a, c in zip(self.sorted, centre, strict=True)]
-        enough, width = share * len(self.ids), 0.9
+        opened = np.argsort(-np.abs(centre), kind="stable")[:OPENED]
+        arrays = [(self.sorted[i], self.order[i], centre[i]) for i in opened]
+        hits = np.zeros(len(self.ids), np.int64)
+        low = high = [int(a.searchsorted(c)) for a, _, c in arrays]
+        width = 1.0
         while True:
-            new_low = [int(a.searchsorted(c - width)) for a, c in zip(self.sorted, centre, strict=True)]
-            new_high = [int(a.searchsorted(c + width)) for a, c in zip(self.sorted, centre, strict=True)]
-            for order, a, b, c, d in zip(self.order, new_low, low, high, new_high, strict=True):
-                hits[order[a:b]] += 1
-                hits[order[c:d]] += 1
+            new_low = [int(a.searchsorted(c - width)) for a, _, c in arrays]
+            new_high = [int(a.searchsorted(c + width)) for a, _, c in arrays]
+            sides = [(order[a:b], order[c:d]) for (_, order, _), a, b, c, d
+                     in zip(arrays, new_low, low, high, new_high, strict=True)]
+            hits += np.bincount(np.concatenate([side for pair in sides for side in pair]), minlength=len(hits))
             low, high = new_low, new_high
-            found = np.flatnonzero(hits >= AGREEMENT * PROJECTIONS)
+            found = np.flatnonzero(hits >= AGREEMENT * OPENED)
             if len(found) >= enough:
                 return found
-            width *= 1.12
+            width *= 1.15
 
     def nearest(self, query_id: int, query: np.ndarray, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-        found = self.candidates(query, share)
+        found = self.candidates(query, min(len(self.ids), max(share * len(self.ids), 4 * k)))
         found = found[self.ids[found] != query_id]
-        score = (self.vectors[found] * query).sum(axis=1)
+        score = np.einsum("ij,j->i", self.vectors[found], query)
         best = np.lexsort((self.ids[found], -score))[:k]
         return self.ids[found[best]], score[best]
 
