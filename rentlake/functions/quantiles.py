@@ -4,40 +4,30 @@ Spark's exact ``percentile`` keeps a value-to-count map per group and merges all
 partial maps of a group in one task, so memory grows with the number of distinct
 values in the largest group. Prices repeat a lot, rents per square metre barely.
 
-:func:`aggregate_with_quantiles` first measures (with HyperLogLog, in one small
-aggregate) how many distinct values the largest group holds. Columns under the
-limit use ``percentile`` inside the ordinary aggregate. Columns over it use a
-distributed exact selection: per target rank, equal-width histograms over the
-group's current value bracket are counted with partial aggregation, the bracket
-shrinks to the bucket holding the rank, and once few values remain a window over
-the bracket picks the exact value. No step ever holds a whole group in one task.
-
-Both paths interpolate linearly at position ``p * (n - 1)``, exactly as Spark's
-``percentile`` does, so they return identical doubles.
+Inputs that the optimizer knows to be small use ``percentile``. All others use a plan
+that never holds a whole group in one task:
+
+1. equal values of a group are counted (with partial aggregation before the shuffle);
+2. the counts are summed per narrow value range, of which a group has a bounded number,
+   and running sums over the ranges tell which of them hold the wanted ranks;
+3. only the values of those ranges are put in order, each range by itself.
+
+Quantiles interpolate linearly at position ``p * (n - 1)``, exactly as ``percentile``
+does, so both give the same doubles. Nulls are left out; NaN counts as the largest value.
+Either way the result is an ordinary lazy DataFrame: no job runs until it is used.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.session import checkpoint_root
-
-# Distinct values per group above which the distributed path is used.
-DEFAULT_MAX_DISTINCT = 1_000_000
-# Values per bracket small enough for the final exact window.
-DEFAULT_FINAL_ROWS = 2_000_000
-# Histogram buckets per refinement round.
-DEFAULT_BUCKETS = 1024
-# Inputs whose optimizer size estimate is below this cannot hold a group too large
-# for one aggregation buffer, so the distinct-count check is skipped for them.
+# Inputs estimated below this cannot hold a group too large for one aggregation buffer.
 SMALL_INPUT_BYTES = 16 * 1024 * 1024
-# Targets table size up to which it is broadcast to the data.
-BROADCAST_TARGETS = 1_000_000
-MAX_ROUNDS = 16
+# Value ranges per factor e: neighbouring ranges differ by about 0.1 %.
+RANGES_PER_E = 1_024
 
 
 @dataclass(frozen=True)
@@ -48,192 +38,90 @@ class Quantile:
     prob: float = 0.5
 
 
-def median(name: str, value: Column | str) -> Quantile:
-    return Quantile(name, value, 0.5)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan (no job runs), or None if unavailable."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
+def value_range(v: Column) -> Column:
+    """Number of the logarithmic range a value lies in; never falls as the value rises."""
+    # The smallest positive double has a logarithm above -746, so the shift keeps signs apart.
+    size = F.rint(F.ln(F.abs(v)) * F.lit(float(RANGES_PER_E))) + F.lit(746.0 * RANGES_PER_E)
+    return F.when(v == 0, F.lit(0.0)).otherwise(F.signum(v) * size)
 
 
-def max_distinct_per_group(df: DataFrame, keys: list[str], values: dict[str, Column]) -> dict[str, int]:
-    """Approximate distinct count of each value expression in its largest group."""
-    per_group = df.groupBy(*keys).agg(
-        *[F.approx_count_distinct(v).alias(name) for name, v in values.items()])
-    row = per_group.agg(*[F.max(name).alias(name) for name in values]).collect()[0]
-    return {name: int(row[name] or 0) for name in values}
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan; no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def aggregate_with_quantiles(
-    df: DataFrame,
-    keys: list[str],
-    aggs: list[Column],
-    quantiles: list[Quantile],
-    max_distinct: int = DEFAULT_MAX_DISTINCT,
-    final_rows: int = DEFAULT_FINAL_ROWS,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def aggregate_with_quantiles(df: DataFrame, keys: list[str], aggs: list[Column], quantiles: list[Quantile],
+                             small_input: int = SMALL_INPUT_BYTES) -> DataFrame:
     """``df.groupBy(keys).agg(*aggs, *quantiles)`` with exact quantiles at any size."""
-    if not quantiles:
-        return df.groupBy(*keys).agg(*aggs)
+    if not quantiles or estimated_bytes(df) <= small_input:
+        return df.groupBy(*keys).agg(*aggs, *(
+            F.percentile(_col(q.value).cast("double"), F.lit(q.prob)).alias(q.name) for q in quantiles))
+    base = df.groupBy(*keys).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
+    joined = _join_on_keys(base, exact_quantiles(df, keys, quantiles), keys)
+    return joined if aggs else joined.drop("_rows")
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], quantiles: list[Quantile]) -> DataFrame:
+    """``_group`` (a struct of the keys) and one column per quantile."""
     values: dict[str, Column] = {}
-    by_text: dict[str, str] = {}
-    value_name: dict[str, str] = {}
     for q in quantiles:
-        expr = _col(q.value).cast("double")
-        text = str(expr)
-        if text not in by_text:
-            by_text[text] = f"_q_{len(values)}"
-            values[by_text[text]] = expr
-        value_name[q.name] = by_text[text]
-    size = estimated_bytes(df)
-    known_small = size is not None and size <= SMALL_INPUT_BYTES and max_distinct >= DEFAULT_MAX_DISTINCT
-    if max_distinct < 0 or known_small:
-        return _aggregate(df, keys, aggs, quantiles, values, value_name, set(), final_rows, buckets)
-    # The check and the aggregate both read the input: compute it once, keep the
-    # small per-group result in the shared checkpoint folder, release the input.
-    checkpoint_root(df.sparkSession)
-    level = df.storageLevel
-    owned = not (level.useMemory or level.useDisk)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
-    try:
-        sizes = max_distinct_per_group(cached, keys, values)
-        big = {name for name, n in sizes.items() if n > max_distinct}
-        result = _aggregate(cached, keys, aggs, quantiles, values, value_name, big, final_rows, buckets).checkpoint()
-    finally:
-        if owned:
-            cached.unpersist()
-    return result
-
-
-def _aggregate(df: DataFrame, keys: list[str], aggs: list[Column], quantiles: list[Quantile],
-               values: dict[str, Column], value_name: dict[str, str], big: set[str],
-               final_rows: int, buckets: int) -> DataFrame:
-    fast = [F.percentile(_col(q.value).cast("double"), F.lit(q.prob)).alias(q.name)
-            for q in quantiles if value_name[q.name] not in big]
-    base_aggs = list(aggs) + fast
-    if not base_aggs:
-        base_aggs = [F.count(F.lit(1)).alias("_rows")]
-    result = df.groupBy(*keys).agg(*base_aggs)
-    for name in sorted(big):
-        wanted = [q for q in quantiles if value_name[q.name] == name]
-        exact = distributed_quantiles(
-            df.select(*keys, values[name].alias("_v")), keys, "_v",
-            [q.prob for q in wanted], [q.name for q in wanted],
-            final_rows=final_rows, buckets=buckets)
-        result = _join_on_keys(result, exact, keys)
-    if "_rows" in result.columns:
-        result = result.drop("_rows")
-    return result.select(*keys, *[c for c in result.columns if c not in keys])
-
-
-def quantile_edges(df: DataFrame, keys: list[str], value: Column | str, probs: list[float],
-                   prefix: str = "e", max_distinct: int = DEFAULT_MAX_DISTINCT) -> DataFrame:
-    """Exact quantiles of ``value`` at every ``probs`` entry, as columns ``{prefix}0..``."""
-    qs = [Quantile(f"{prefix}{i}", value, p) for i, p in enumerate(probs)]
-    return aggregate_with_quantiles(df, keys, [], qs, max_distinct=max_distinct)
-
-
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    if not keys:
-        # Both sides are one-row global aggregates: attach as a scalar subquery.
-        packed = right.select(F.struct(*right.columns).alias("_s")).scalar()
-        return left.select("*", *[packed.getField(c).alias(c) for c in right.columns])
-    renamed = right.select(*(F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)),
-                           *(c for c in right.columns if c not in keys))
-    cond = [F.col(k).eqNullSafe(F.col(f"_rk{i}")) for i, k in enumerate(keys)]
-    joined = left.join(renamed, cond, "left")
-    return joined.drop(*(f"_rk{i}" for i in range(len(keys))))
-
-
-def distributed_quantiles(
-    df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str],
-    final_rows: int = DEFAULT_FINAL_ROWS, buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Exact interpolated quantiles per group without gathering any group in one task.
-
-    Returns one row per group that has at least one non-null value."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
+        values.setdefault(str(_col(q.value)), _col(q.value).cast("double"))
+    number = {text: i for i, text in enumerate(values)}
     # One struct key compares nulls as equal, so a null group joins like any other.
-    gkeys = ["_gk"]
-    group_key = F.struct(*(F.col(k) for k in keys)) if keys else F.lit(0)
-    data = df.select(group_key.alias("_gk"), F.col(value).cast("double").alias("_v"))
-    data = data.where(F.col("_v").isNotNull() & ~F.isnan("_v")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = data.groupBy(*gkeys).agg(
-            F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        ranks = []
-        for i, p in enumerate(probs):
-            pos = (F.col("_n") - 1) * F.lit(float(p))
-            ranks.append(F.struct(F.lit(2 * i).alias("tid"), F.floor(pos).cast("long").alias("r")))
-            ranks.append(F.struct(F.lit(2 * i + 1).alias("tid"), F.ceil(pos).cast("long").alias("r")))
-        targets = (stats.select(*gkeys, "_lo", "_hi", F.explode(F.array(*ranks)).alias("t"))
-                   .select(*gkeys, "t.tid", "t.r", F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
-                           F.lit(0).cast("long").alias("below"),
-                           F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("ans"))
-                   .checkpoint())
-        for _ in range(MAX_ROUNDS):
-            active = targets.where(F.col("ans").isNull())
-            n_active = active.count()
-            if n_active == 0:
-                break
-            side = F.broadcast(active) if n_active <= BROADCAST_TARGETS else active
-            inside = (data.join(side.select(*gkeys, "tid", "r", "lo", "hi", "below"), gkeys)
-                      .where(F.col("_v").between(F.col("lo"), F.col("hi"))))
-            width = F.col("hi") - F.col("lo")
-            bucket = F.least(F.lit(buckets - 1),
-                             F.floor((F.col("_v") - F.col("lo")) / width * F.lit(buckets)).cast("int"))
-            hist = (inside.withColumn("b", bucket)
-                    .groupBy(*gkeys, "tid", "r", "below", "b")
-                    .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")))
-            w = Window.partitionBy(*gkeys, "tid").orderBy("b")
-            hist = hist.withColumn("cum", F.sum("c").over(w) - F.col("c"))
-            chosen = (hist.where((F.col("below") + F.col("cum") <= F.col("r"))
-                                 & (F.col("r") < F.col("below") + F.col("cum") + F.col("c")))
-                      .select(*gkeys, "tid", "r", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-                              (F.col("below") + F.col("cum")).alias("below"), "c",
-                              F.when(F.col("bmin") == F.col("bmax"), F.col("bmin")).alias("ans")))
-            chosen = chosen.checkpoint()
-            done = targets.where(F.col("ans").isNotNull())
-            targets = done.unionByName(chosen.drop("c")).checkpoint()
-            remaining = chosen.where(F.col("ans").isNull()).agg(F.max("c")).collect()[0][0]
-            if remaining is None or remaining <= final_rows:
-                break
-        active = targets.where(F.col("ans").isNull())
-        side = F.broadcast(active) if active.count() <= BROADCAST_TARGETS else active
-        inside = (data.join(side.select(*gkeys, "tid", "r", "lo", "hi", "below"), gkeys)
-                  .where(F.col("_v").between(F.col("lo"), F.col("hi"))))
-        w = Window.partitionBy(*gkeys, "tid").orderBy("_v")
-        picked = (inside.withColumn("rn", F.row_number().over(w))
-                  .where(F.col("below") + F.col("rn") - 1 == F.col("r"))
-                  .select(*gkeys, "tid", F.col("_v").alias("ans")))
-        answers = (targets.where(F.col("ans").isNotNull()).select(*gkeys, "tid", "ans")
-                   .unionByName(picked))
-        wide = answers.groupBy(*gkeys).pivot("tid", list(range(2 * len(probs)))).agg(F.first("ans"))
-        out = stats.select(*gkeys, "_n").join(wide, gkeys, "left")
-        cols = []
-        for i, (p, name) in enumerate(zip(probs, names)):
-            pos = (F.col("_n") - 1) * F.lit(float(p))
-            lower_rank, higher_rank = F.floor(pos), F.ceil(pos)
-            lower, higher = F.col(str(2 * i)), F.col(str(2 * i + 1))
-            interp = (higher_rank - pos) * lower + (pos - lower_rank) * higher
-            cols.append(F.when((lower_rank == higher_rank) | (lower == higher), lower)
-                        .otherwise(interp).alias(name))
-        result = out.select(*gkeys, *cols).checkpoint()
-    finally:
-        data.unpersist()
+    group = F.struct(*keys) if keys else F.lit(0)
+    entries = F.array(*(F.struct(F.lit(i).alias("of"), v.alias("v")) for i, v in enumerate(values.values())))
+    counts = (df.select(group.alias("_group"), F.explode(entries).alias("_e"))
+              .select("_group", F.col("_e.of").alias("_of"), F.col("_e.v").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy("_group", "_of", "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_range", value_range(F.col("_v"))))
+
+    series = Window.partitionBy("_group", "_of")
+    ranges = (counts.groupBy("_group", "_of", "_range").agg(F.sum("_c").alias("_in_range"))
+              .withColumn("_n", F.sum("_in_range").over(series))
+              .withColumn("_before", F.sum("_in_range").over(series.orderBy("_range")) - F.col("_in_range")))
+
+    def position(prob: float) -> Column:
+        return (F.col("_n") - 1) * F.lit(float(prob))
+
+    def holds(rank: Column, first: Column, size: Column) -> Column:
+        return (first <= rank) & (rank < first + size)
+
+    wanted = F.lit(False)
+    for text, i in number.items():
+        for prob in sorted({q.prob for q in quantiles if str(_col(q.value)) == text}):
+            for rank in (F.floor(position(prob)), F.ceil(position(prob))):
+                wanted = wanted | ((F.col("_of") == i) & holds(rank, F.col("_before"), F.col("_in_range")))
+    inside = counts.join(ranges.where(wanted).drop("_in_range"), ["_group", "_of", "_range"])
+    in_order = Window.partitionBy("_group", "_of", "_range").orderBy("_v")
+    ranked = inside.withColumn("_first", F.col("_before") + F.sum("_c").over(in_order) - F.col("_c"))
+
+    ends = []
+    for k, q in enumerate(quantiles):
+        mine = F.col("_of") == number[str(_col(q.value))]
+        for side, rank in (("lower", F.floor(position(q.prob))), ("upper", F.ceil(position(q.prob)))):
+            ends.append(F.max(F.when(mine & holds(rank, F.col("_first"), F.col("_c")), F.col("_v"))).alias(f"_{side}{k}"))
+        ends.append(F.max(F.when(mine, position(q.prob))).alias(f"_position{k}"))
+    found = (ranked.groupBy("_group") if keys else ranked.groupBy()).agg(*ends)
+    return found.select(*(["_group"] if keys else []), *(
+        _between(F.col(f"_lower{k}"), F.col(f"_upper{k}"), F.col(f"_position{k}")).alias(q.name)
+        for k, q in enumerate(quantiles)))
+
+
+def _between(lower: Column, upper: Column, position: Column) -> Column:
+    mixed = (F.ceil(position) - position) * lower + (position - F.floor(position)) * upper
+    return F.when(lower == upper, lower).otherwise(mixed)
+
+
+def _join_on_keys(left: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
-        return result.drop("_gk")
-    return result.select(*(F.col("_gk")[k].alias(k) for k in keys), *names)
+        # Both sides are one-row global aggregates: attach as a scalar subquery.
+        packed = found.select(F.struct(*found.columns).alias("_s")).scalar()
+        return left.select("*", *[packed.getField(c).alias(c) for c in found.columns])
+    return left.withColumn("_group", F.struct(*keys)).join(found, "_group", "left").drop("_group")
 
 
 def bin_by_edges(value: Column, inner_edges: list[Column], decimals: int = 6) -> Column:

@@ -10,19 +10,21 @@ from rentlake.functions.quantiles import Quantile, aggregate_with_quantiles
 from rentlake.operators import quality
 
 
-def test_distributed_quantiles_equal_percentile(spark):
+def test_quantiles_equal_percentile(spark):
+    """One group holds most rows; null groups, null, NaN, negative and zero values occur."""
     rng = random.Random(7)
-    rows = [(rng.choice(["a", "a", "a", "b", None]), rng.choice([None, float(rng.randint(0, 30)), rng.random() * 90]))
-            for _ in range(2500)] + [("empty", None)]
-    df = spark.createDataFrame(rows, "k string, v double")
-    qs = [Quantile("m", "v", 0.5), Quantile("p1", "v", 0.1), Quantile("p9", "v", 0.9)]
-    fast = sorted(map(tuple, aggregate_with_quantiles(df, ["k"], [F.count("*").alias("n")], qs).collect()), key=repr)
-    slow = sorted(map(tuple, aggregate_with_quantiles(df, ["k"], [F.count("*").alias("n")], qs, max_distinct=0,
-                                                     final_rows=15, buckets=4).collect()), key=repr)
-    assert fast == slow
-    glob_fast = aggregate_with_quantiles(df, [], [], qs).first()
-    glob_slow = aggregate_with_quantiles(df, [], [], qs, max_distinct=0, final_rows=7, buckets=3).first()
-    assert tuple(glob_fast) == tuple(glob_slow)
+    odd = [None, 0.0, -0.0, float("nan"), float("inf"), -1.5, 5e-324]
+    rows = [(rng.choice(["a"] * 8 + ["b", None]), rng.choice([rng.choice(odd), float(rng.randint(-9, 30)), rng.random() * 90]),
+             rng.randint(1, 10**6)) for _ in range(2500)] + [("empty", None, None)]
+    df = spark.createDataFrame(rows, "k string, v double, w long")
+    qs = [Quantile("m", "v", 0.5), Quantile("p1", "v", 0.1), Quantile("p9", "v", 0.9), Quantile("top", "v", 1.0), Quantile("w5", "w")]
+    plain = [F.percentile(q.value, F.lit(q.prob)).alias(q.name) for q in qs]
+    for keys in (["k"], []):
+        found = aggregate_with_quantiles(df, keys, [F.count("*").alias("n")], qs, small_input=0).collect()
+        expected = df.groupBy(*keys).agg(F.count("*").alias("n"), *plain).collect()
+        assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    nothing = aggregate_with_quantiles(df.limit(0), [], [], qs, small_input=-1).collect()
+    assert [tuple(r) for r in nothing] == [(None,) * 5]
 
 
 def rows_frame(spark, rows):
