@@ -33,6 +33,9 @@ JOBS = {
     "stale_listings": lake.stale_listings,
     "snapshot_price_trend": lake.snapshot_price_trend,
     "listing_price_changes": lake.listing_price_changes,
+    "neighbourhood_supply_trend": lake.neighbourhood_supply_trend,
+    "rent_index": lake.rent_index,
+    "listing_time_on_market": lake.listing_time_on_market,
     "export_raw_csv": lake.export_raw_csv,
     "export_fact_csv": exports.export_fact_csv,
     # Market tables
@@ -58,6 +61,7 @@ JOBS = {
     "approx_market_medians": exports.approx_market_medians,
     "approx_neighbourhood_count": exports.approx_neighbourhood_count,
     "rent_price_model": model.rent_price_model,
+    "fair_rent_estimates": model.fair_rent_estimates,
     "rent_by_type_and_bedrooms": exports.rent_by_type_and_bedrooms,
     "neighbourhood_type_mix": exports.neighbourhood_type_mix,
     # Dashboard and search

@@ -264,6 +264,29 @@ FROM l WHERE precio_anterior IS NOT NULL AND precio <> precio_anterior
 """
 
 
+def neighbourhood_supply_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per neighbourhood at every snapshot of the lake, with the change from the one before."""
+    dates = history.dated_portal_rows(read_table(spark, tables_dir, "raw_listings").select("path")).select("snapshot")
+    return history.supply_trend(snapshot_survivors(spark, tables_dir, ["barrio"]), dates)
+
+
+NEIGHBOURHOOD_SUPPLY_TREND_SQL = f"""
+WITH s AS ({SNAPSHOT_SURVIVORS_SQL}),
+d AS (SELECT DISTINCT snapshot FROM ({_SNAPSHOT_ROWS_SQL})),
+b AS (SELECT DISTINCT barrio FROM s WHERE barrio IS NOT NULL),
+g AS (SELECT d.snapshot, b.barrio, count(s.snapshot) AS ofertas FROM d CROSS JOIN b
+      LEFT JOIN s ON s.snapshot = d.snapshot AND s.barrio = b.barrio GROUP BY ALL),
+l AS (SELECT *, lag(ofertas) OVER (PARTITION BY barrio ORDER BY snapshot) AS antes FROM g)
+SELECT snapshot, barrio, ofertas, ofertas - antes AS cambio, 100.0::DOUBLE * (ofertas - antes) / nullif(antes, 0) AS cambio_pct
+FROM l
+"""
+
+
+def rent_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City rent index over the snapshots, from listings seen more than once."""
+    return history.rent_index(snapshot_survivors(spark, tables_dir, []))
+
+
 def history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated portal rows, cleaned, with an id, no sales and rents in range."""
     raw = dated_rows(spark, tables_dir)
@@ -311,6 +334,30 @@ FROM r GROUP BY id
 """
 
 
+def listing_time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each listing stayed and how its rent changed, next to its neighbourhood's medians."""
+    checkpoint_root(spark)
+    listings = history.time_on_market(history_rows(spark, tables_dir)).checkpoint()
+    found = history.with_neighbourhood_medians(listings)
+    return found.select("id", "barrio", "first_seen", "last_seen", "dias", "precio_inicial", "precio_final", "cambio_pct",
+                        "barrio_anuncios", "barrio_mediana_dias", "barrio_mediana_cambio_pct")
+
+
+LISTING_TIME_ON_MARKET_SQL = f"""
+WITH c AS ({clean_sql(f"({_SNAPSHOT_ROWS_SQL})", "seq, snapshot")}),
+r AS (SELECT * FROM c WHERE id IS NOT NULL AND NOT coalesce(contains(lower(servicio), 'venta'), false)
+        AND coalesce(precio BETWEEN 400000 AND 100000000, true)),
+h AS (SELECT id, arg_max_null(barrio, (snapshot, seq)) AS barrio, min(snapshot) AS first_seen, max(snapshot) AS last_seen,
+             arg_min(precio, (snapshot, -seq)) FILTER (precio IS NOT NULL) AS precio_inicial,
+             arg_max(precio, (snapshot, seq)) FILTER (precio IS NOT NULL) AS precio_final FROM r GROUP BY id),
+p AS (SELECT id, barrio, first_seen, last_seen, date_diff('day', first_seen, last_seen)::INTEGER AS dias, precio_inicial,
+             precio_final, 100.0::DOUBLE * (precio_final::DOUBLE / precio_inicial - 1) AS cambio_pct FROM h),
+m AS (SELECT barrio, count(*) AS n, median(dias)::DOUBLE AS dias, median(cambio_pct) AS cambio FROM p GROUP BY barrio)
+SELECT p.*, m.n AS barrio_anuncios, m.dias AS barrio_mediana_dias, m.cambio AS barrio_mediana_cambio_pct
+FROM p LEFT JOIN m ON p.barrio = m.barrio
+"""
+
+
 # --- building the fact table from the newest folder ---------------------------------
 
 def newest_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

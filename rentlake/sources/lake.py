@@ -10,6 +10,7 @@ single row.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,18 +67,15 @@ def rows_in_folder(df: DataFrame, folder: str | None, path_col: str = "path") ->
 
 
 def lake_file_paths(spark: SparkSession, lake_root: str, glob: str) -> DataFrame:
-    """Relative paths of the lake's files matching ``glob`` (contents are not read)."""
+    """Relative paths of the lake's files matching ``glob``, empty files included.
+
+    Spark's file index keeps all names; a scan would leave out the empty files."""
     root = lake_root.rstrip("/")
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", glob).load(root).select("path"))
-    # Paths come back as URIs; keep the part after the lake root.
-    return listing.select(F.regexp_extract("path", r"^.*?" + _uri_tail(root) + r"/(.*)$", 1).alias("path"),
-                          F.col("path").alias("uri"))
-
-
-def _uri_tail(root: str) -> str:
-    tail = root.split(":", 1)[-1].lstrip("/")
-    return re.escape(tail)
+               .option("pathGlobFilter", glob).load(root).inputFiles())
+    tail = root.split(":", 1)[-1].strip("/") + "/"
+    paths = [(unquote(uri).split(tail, 1)[1],) for uri in listing]
+    return spark.createDataFrame(paths, "path string")
 
 
 def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
