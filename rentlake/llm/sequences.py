@@ -1,27 +1,30 @@
 """Token sequences in training order, as fixed-stride binary shards.
 
 Documents are encoded once and cut into sequences of ``length`` ids (the last one padded).
-Sequences are numbered through, and a keyed Feistel permutation with cycle-walking gives
-each number its slot in the training order: no shuffle buffer and no table of the order, the
-slot can be computed for any number and inverted. Sequences are dealt to shards by slot
-range and sorted, so shard ``s`` holds slots ``s * shard_rows`` and on, each at a fixed
-stride. A reader resumes at any slot with one seek.
+Every task numbers its sequences from its own start, and a keyed Feistel permutation with
+cycle-walking gives each number its place in the training order: no shuffle buffer and no
+table of the order. Places are dealt to shards by range and sorted. As tasks leave most numbers
+unused, a sequence's slot is its rank by place: the slots before its shard plus its position
+there. Slots run from 0 without gaps, and a reader resumes at any slot with one seek.
 
-Layout: little-endian ids (2 bytes, or 4 for vocabularies over 65,536) and the end id after
-every sequence, so the stride is ``(length + 1)`` ids. Shard ``s`` is the file ``part-<s>...``.
+Layout of a record (see ``record_type``), little-endian: document id (8 bytes), number of the
+sequence in its document and number of ids (4 bytes each), the ids (2 bytes, or 4 for vocabularies
+over 65,536), the end id. Shard ``s`` is the file ``part-<s>...``.
 
 Defined cases: a null or empty text has no sequence. Repeated rows are separate documents.
-An empty table writes no shard. Padding is id 0.
+An empty table has no sequence. Padding is id 0. A null document id is stored as the smallest
+64-bit number and returned as null.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rentlake.llm.pieces import PieceEncoder, encoded_batches, model_bytes
 from rentlake.llm.tables import bound_batches, stored
@@ -29,9 +32,13 @@ from rentlake.llm.words import mix
 from rentlake.session import fresh_output_dir
 
 LENGTH = 256
-SHARD_ROWS = 1 << 16
+SHARD_TEXT_BYTES = 32 << 20
 END_ID = 2
 ROUNDS = 4
+TASK_NUMBERS = 10**12
+PLACES = 10**18
+NO_ID = np.iinfo(np.int64).min
+RECORDS_PER_BATCH = 10_000
 
 
 def permuted(numbers: np.ndarray, total: int, key: int, inverse: bool = False) -> np.ndarray:
@@ -55,58 +62,81 @@ def permuted(numbers: np.ndarray, total: int, key: int, inverse: bool = False) -
     return out.astype(np.int64)
 
 
-def _encoded(batches, model: bytes, length: int, kind: str):
-    """Ids of every document and the number of its first sequence within the task."""
-    encoder, task, next_number = PieceEncoder(model), TaskContext.get().partitionId(), 0
+def record_type(length: int, kind: str) -> np.dtype:
+    """Layout of one stored sequence; ``kind`` is the type of an id."""
+    return np.dtype([("doc_id", "<i8"), ("piece", "<i4"), ("n_tokens", "<i4"), ("ids", kind, (length,)), ("end", kind)])
+
+
+def _placed_records(batches, model: bytes, length: int, kind: str, key: int):
+    """Sequences of all documents (without the end id) and their places in the training order."""
+    encoder, layout = PieceEncoder(model), record_type(length, kind)
+    stride = layout.itemsize - layout["end"].itemsize
+    number = TaskContext.get().partitionId() * TASK_NUMBERS
+    if number >= PLACES:
+        raise ValueError(f"more than {PLACES // TASK_NUMBERS} tasks: read the documents in larger splits")
     for batch in batches:
         ids, sizes = encoded_batches(encoder, batch.column(1))
+        docs = batch.column(0).fill_null(NO_ID).to_numpy()
         pieces = -(-sizes // length)
-        first = next_number + np.cumsum(pieces) - pieces
-        next_number += int(pieces.sum())
-        width = np.dtype(kind).itemsize
-        packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), [
-            None, pa.py_buffer(np.append(0, np.cumsum(sizes)) * width), pa.py_buffer(ids.astype(kind))]).cast(pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.full(len(sizes), task), pa.int32()), pa.array(first), pa.array(pieces), packed],
-            names=["doc_id", "task", "first", "pieces", "ids"])
+        doc = np.repeat(np.arange(len(sizes)), pieces)
+        piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        n_tokens = np.minimum(sizes[doc] - piece * length, length)
+        ends = np.cumsum(n_tokens)
+        for lo in range(0, len(doc), RECORDS_PER_BATCH):
+            part = slice(lo, lo + RECORDS_PER_BATCH)
+            records = np.zeros(len(doc[part]), layout)
+            records["doc_id"], records["piece"], records["n_tokens"] = docs[doc[part]], piece[part], n_tokens[part]
+            filled = np.arange(length) < n_tokens[part, None]
+            records["ids"][filled] = ids[ends[lo] - n_tokens[lo]:ends[part][-1]]
+            place = permuted(number + np.arange(len(records)), PLACES, key)
+            number += len(records)
+            body = np.ascontiguousarray(records.view(np.uint8).reshape(len(records), -1)[:, :stride])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(place), pa.FixedSizeBinaryArray.from_buffers(pa.binary(stride), len(records), [None, pa.py_buffer(body)]).cast(pa.binary())],
+                names=["place", "record"])
+
+
+def _stored_places(batches, length: int, kind: str):
+    """Shard, position and header of every sequence in some shard files."""
+    layout = record_type(length, kind)
+    for batch in batches:
+        for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            records = np.frombuffer(content.as_buffer(), layout)
+            shard = int(re.search(r"part-(\d+)[^/]*$", path)[1])
+            doc_id = np.array(records["doc_id"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(records), shard, np.int32)), pa.array(np.arange(len(records))), pa.array(doc_id, mask=doc_id == NO_ID),
+                 pa.array(np.array(records["piece"])), pa.array(np.array(records["n_tokens"]))],
+                names=["shard", "position", "doc_id", "piece", "n_tokens"])
 
 
 def write_training_order(docs: DataFrame, model: bytes, path: str, key: int = 1, length: int = LENGTH,
-                         shard_rows: int = SHARD_ROWS) -> DataFrame:
+                         shard_text_bytes: int = SHARD_TEXT_BYTES) -> DataFrame:
     """Write the shards under ``path`` and return where each sequence lies:
-    ``slot, doc_id, piece, n_tokens, shard, byte_offset``."""
+    ``slot, doc_id, piece, n_tokens, shard, byte_offset``.
+
+    ``docs`` should be read from a table, so that a repeated task sees its rows in the same order.
+    A shard holds the sequences of about ``shard_text_bytes`` of text.
+    """
     bound_batches()
-    vocabulary = PieceEncoder(model).library.vocab_size()
-    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
-    width = np.dtype(kind).itemsize
-    coded = stored(docs.select("doc_id", "text").mapInArrow(
-        lambda b: _encoded(b, model, length, kind),
-        T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("task int, first long, pieces long, ids binary").fields])),
-        "encoded", compression="zstd").where("pieces > 0")
-    tasks = coded.groupBy("task").agg(F.sum("pieces").alias("n"))  # one row per task of the encoding stage
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored(tasks.select(F.col("task").alias("_task"), "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")), "task-starts")
-    total = starts.agg(F.sum("n")).first()[0] or 0
-
-    @F.arrow_udf(T.LongType())
-    def slot(numbers: pa.Array) -> pa.Array:
-        return pa.array(permuted(numbers.to_numpy(), total, key))
-
-    stride = width * length
-    cut = coded.join(F.broadcast(starts), F.col("task") == F.col("_task")).select(
-        "doc_id", "ids", (F.col("start") + F.col("first")).alias("number"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
-    n_tokens = F.least(F.lit(length).cast("long"), F.octet_length("ids") / width - F.col("piece") * length).cast("int")
-    if total:
-        body = F.substring("ids", (F.col("piece") * stride + 1).cast("int"), F.lit(stride))
-        records = cut.select((F.col("number") + F.col("piece")).alias("number"), F.rpad(body, F.lit(stride), F.lit(b"\0")).alias("record"))
-        placed = records.select(slot("number").alias("slot"), "record")
-        (placed.repartitionById(-(-total // shard_rows), (F.col("slot") / shard_rows).cast("int"))
-         .sortWithinPartitions("slot").select(F.col("record").cast("string"))
-         .write.option("lineSep", END_ID.to_bytes(width, "little").decode()).text(path))
-    where = cut.select("doc_id", "piece", n_tokens.alias("n_tokens"), (F.col("number") + F.col("piece")).alias("number"))
-    return (where.withColumn("slot", slot("number"))
-            .select("slot", "doc_id", "piece", "n_tokens", F.floor(F.col("slot") / shard_rows).cast("int").alias("shard"),
-                    (F.col("slot") % shard_rows * (stride + width)).alias("byte_offset")))
+    spark = docs.sparkSession
+    kind = "<u2" if PieceEncoder(model).library.vocab_size() <= 1 << 16 else "<u4"
+    end = END_ID.to_bytes(np.dtype(kind).itemsize, "little").decode()
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_text_bytes + 1
+    placed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda b: _placed_records(b, model, length, kind, key), "place long, record binary")
+    (placed.repartitionById(shards, (F.col("place") / F.lit(PLACES / shards)).cast("int"))
+     .sortWithinPartitions("place").select(F.col("record").cast("string")).write.option("lineSep", end).text(path))
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    stride = record_type(length, kind).itemsize
+    sizes = files.select(F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("int").alias("_shard"), (F.col("length") / stride).cast("long").alias("n"))
+    before = Window.orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
+    starts = stored(sizes.select("_shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")), "shard-starts")
+    found = files.select("path", "content").mapInArrow(
+        lambda b: _stored_places(b, length, kind), "shard int, position long, doc_id long, piece int, n_tokens int")
+    return found.join(starts, F.col("shard") == F.col("_shard")).select(
+        (F.col("start") + F.col("position")).alias("slot"), "doc_id", "piece", "n_tokens", "shard", (F.col("position") * stride).alias("byte_offset"))
 
 
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import re
 
 import numpy as np
 import pytest
@@ -121,21 +123,26 @@ def test_permutation_is_a_bijection():
 
 
 def test_training_order_shards(docs, rows, scratch_dir):
-    import glob
     path = f"{scratch_dir}/shards"
-    places = sequences.write_training_order(docs, pieces.model_bytes(), path, length=32, shard_rows=100).collect()
-    shards = [np.fromfile(f, "<u2").reshape(-1, 33) for f in sorted(glob.glob(f"{path}/part-*"))]
-    assert sorted(r["slot"] for r in places) == list(range(sum(map(len, shards))))
+    places = sequences.write_training_order(docs, pieces.model_bytes(), path, length=32, shard_text_bytes=20_000).collect()
+    layout = sequences.record_type(32, "<u2")
+    shards = {int(re.search(r"part-(\d+)", f)[1]): np.fromfile(f, layout) for f in glob.glob(f"{path}/part-*")}
+    assert len(shards) > 3
+    assert sorted(r["slot"] for r in places) == list(range(sum(map(len, shards.values()))))
     ids = {i: [] for i, _ in rows}
     for r in sorted(places, key=lambda r: (r["doc_id"], r["piece"])):
-        record = shards[r["shard"]][r["byte_offset"] // 66]
-        assert record[-1] == sequences.END_ID and not record[r["n_tokens"]:-1].any()
-        ids[r["doc_id"]] += record[:r["n_tokens"]].tolist()
+        record = shards[r["shard"]][r["byte_offset"] // layout.itemsize]
+        assert record["end"] == sequences.END_ID and not record["ids"][r["n_tokens"]:].any()
+        assert (record["doc_id"], record["piece"]) == (r["doc_id"], r["piece"])
+        ids[r["doc_id"]] += record["ids"][:r["n_tokens"]].tolist()
     assert ids == {i: library().encode(t or "") for i, t in rows}
 
 
 def test_training_order_of_nothing(docs, scratch_dir):
     assert sequences.write_training_order(docs.limit(0), pieces.model_bytes(), f"{scratch_dir}/none").count() == 0
+    unnamed = docs.where("text <> ''").limit(1).select(F.lit(None).cast("long").alias("doc_id"), "text")
+    found = sequences.write_training_order(unnamed, pieces.model_bytes(), f"{scratch_dir}/unnamed").collect()
+    assert found and {r["doc_id"] for r in found} == {None}
 
 
 def test_text_statistics(docs, rows):
