@@ -3,13 +3,15 @@
 A passage counts as repeated from ``SPAN`` consecutive words on. Seeds are short word
 sequences picked by winnowing: every span contains the seed with the smallest hash among
 its own, so equal spans share that seed wherever they stand. Documents meet on their seeds;
-each seed occurrence carries its extensions, one fingerprint for every span it was picked
-by, and a span whose seed and extension also occur earlier is removed. Overlapping spans
-add up to maximal repeats.
+each seed occurrence carries its extensions, the 64-bit hash of every span it was picked
+by, and a span whose hash also occurs earlier is removed. Overlapping spans add up to
+maximal repeats.
 
 Inside each batch of documents repeats are found at once and only first occurrences are
 sent, so a passage that everybody copies costs one row per batch. What a task remembers is
-the distinct extensions of the one seed it is reading.
+the distinct extensions of the one seed it is reading. A phrase that stands in very many
+different contexts would fill a task, so the commonest seeds are looked up in a sample and
+their spans travel alone, by their own hash, which still brings equal spans together.
 
 Defined cases: a null or empty text has no words. Rows sharing both id and text are one
 document; texts sharing only the id count as different documents. A null id sorts first.
@@ -30,9 +32,13 @@ from rentlake.llm.words import mix, scan, text_chunks
 
 SPAN = 20
 SEED_WORDS = 8
-SEED_SCHEMA = "seed long, doc_id long, text_key int, first int, spans long, extensions binary"
+SAMPLE = 0.01
+COMMON = 50  # occurrences in the sample from which on a seed is common
+# meet: upper half of the seed's hash, which only brings rows together, then the first word's number
+SEED_SCHEMA = "meet long, doc_id long, text_key int, spans long, extensions binary"
 FOUND_SCHEMA = "doc_id long, text_key int, first int, spans long"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
 
 
 def _picked_seeds(words, first: np.ndarray, span: int, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +77,11 @@ def _pack(start: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return heads, np.bitwise_or.reduceat(bit, heads), np.diff(np.append(heads, len(start)))
 
 
-def _seed_rows(batches, span: int, seed_words: int):
-    """Seed occurrences with their extensions; spans repeated inside the batch come settled."""
+def _seed_rows(batches, span: int, seed_words: int, common: np.ndarray):
+    """Seed occurrences with their extensions; spans repeated inside the batch come settled.
+
+    Spans picking one of the ``common`` seeds get a row each, with their own hash as seed.
+    """
     for batch in batches:
         ids = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
         keys = batch.column(1).to_numpy()
@@ -89,6 +98,10 @@ def _seed_rows(batches, span: int, seed_words: int):
             places = mix(mix(ids[lo + text].view(np.uint64) + keys[lo + text].astype(np.uint64) * _ODD) + start.astype(np.uint64))
             settled = _later_copies(hashes, places)
             where, seed = _picked_seeds(words, first, span, seed_words)
+            seed = mix(seed)  # smallest hashes are not uniform
+            alone = np.isin(seed >> _HALF, common)
+            where[alone] = -1 - first[alone]
+            seed[alone] = hashes[alone]
             for part, fresh in ((np.flatnonzero(~settled), True), (np.flatnonzero(settled), False)):
                 group = where[part] if fresh else text[part] * (1 << 32) + start[part] // 60
                 heads, masks, sizes = _pack(start[part], group)
@@ -96,15 +109,15 @@ def _seed_rows(batches, span: int, seed_words: int):
                     continue
                 rows = part[heads]
                 own = lo + text[rows]
-                bounds = np.concatenate([[0], np.cumsum(sizes)]) * 4 if fresh else np.zeros(len(heads) + 1)
-                raw = (hashes[part] >> np.uint64(32)).astype(np.uint32) if fresh else np.empty(0, np.uint32)
+                bounds = np.concatenate([[0], np.cumsum(sizes)]) * 8 if fresh else np.zeros(len(heads) + 1)
+                raw = hashes[part] if fresh else np.empty(0, np.uint64)
                 packed = pa.Array.from_buffers(pa.binary(), len(heads), [
                     None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(raw)])
                 key = seed[rows] if fresh else mix(places[rows])
+                meet = (key >> _HALF << _HALF) + start[rows].astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(ids[own]), pa.array(keys[own], pa.int32()),
-                     pa.array(start[rows], pa.int32()), pa.array(masks), packed],
-                    names=["seed", "doc_id", "text_key", "first", "spans", "extensions"])
+                    [pa.array(meet.view(np.int64)), pa.array(ids[own]), pa.array(keys[own], pa.int32()), pa.array(masks), packed],
+                    names=["meet", "doc_id", "text_key", "spans", "extensions"])
 
 
 def _bits(masks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -119,15 +132,15 @@ def _repeated_spans(batches):
     for batch in batches:
         if not batch.num_rows:
             continue
-        seed, ids, text, first, masks = (batch.column(i).to_numpy() for i in range(5))
-        packed = batch.column(5).cast(pa.large_binary())
+        meet, ids, text, masks = (batch.column(i).to_numpy() for i in range(4))
+        seed, first = meet >> 32, (meet & 0xFFFFFFFF).astype(np.int32)
+        packed = batch.column(4).cast(pa.large_binary())
         bounds = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset:packed.offset + len(packed) + 1]
         raw = packed.buffers()[2]
-        extension = np.frombuffer(raw, np.uint8)[bounds[0]:bounds[-1]].view(np.uint32) if raw is not None else np.empty(0, np.uint32)
-        sizes = np.diff(bounds) // 4
+        keys = np.frombuffer(raw, np.uint8)[bounds[0]:bounds[-1]].view(np.uint64) if raw is not None else np.empty(0, np.uint64)
+        sizes = np.diff(bounds) // 8
         row = np.repeat(np.arange(len(seed)), sizes)
         offset = _bits(np.where(sizes > 0, masks, 0), sizes)
-        keys = mix(seed.view(np.uint64)[row] + extension.astype(np.uint64) * _ODD)
         places = mix(mix(ids.view(np.uint64) + text.astype(np.uint64) * _ODD)[row] + (first[row] + offset).astype(np.uint64))
         if seed[0] != last:
             seen_keys, seen_places = np.empty(0, np.uint64), np.empty(0, np.uint64)
@@ -146,6 +159,16 @@ def _repeated_spans(batches):
                                              names=["doc_id", "text_key", "first", "spans"])
 
 
+def _common_seeds(docs: DataFrame, span: int, seed_words: int, most: int) -> np.ndarray:
+    """Upper hash halves of the commonest seeds in a sample of the documents, at most ``most``."""
+    none = np.empty(0, np.uint64)
+    sample = docs.sample(SAMPLE, seed=1).select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
+    counts = (sample.mapInArrow(lambda b: _seed_rows(b, span, seed_words, none), SEED_SCHEMA)
+              .where(F.length("extensions") > 0).groupBy(F.shiftright("meet", 32).alias("seed")).count().where(F.col("count") >= COMMON))
+    found = counts.orderBy(F.desc("count")).limit(most).collect()
+    return np.array([r["seed"] for r in found], np.int64).view(np.uint64) & np.uint64(0xFFFFFFFF)
+
+
 def repeated_spans(docs: DataFrame, span: int = SPAN, seed_words: int = SEED_WORDS) -> DataFrame:
     """Per document with repeats: ``found``, its repeated spans as (first word, bit mask) pairs.
 
@@ -155,10 +178,11 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, seed_words: int = SEED_WOR
         raise ValueError("seed_words must be at most span, and span at most 60 words longer")
     bound_batches()
     source = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
-    seeds = source.mapInArrow(lambda b: _seed_rows(b, span, seed_words), SEED_SCHEMA)
     n = shuffle_partitions(docs)
-    ordered = (seeds.repartitionById(n, hash_range(F.col("seed"), n))
-               .sortWithinPartitions("seed", "doc_id", "text_key", "first"))
+    common = _common_seeds(docs, span, seed_words, 4 * n)
+    seeds = source.mapInArrow(lambda b: _seed_rows(b, span, seed_words, common), SEED_SCHEMA)
+    ordered = (seeds.repartitionById(n, hash_range(F.col("meet"), n))
+               .sortWithinPartitions(F.shiftright("meet", 32), "doc_id", "text_key", "meet"))
     return (ordered.mapInArrow(_repeated_spans, FOUND_SCHEMA).groupBy("doc_id", "text_key")
             .agg(F.collect_list(F.struct("first", "spans")).alias("found")))
 

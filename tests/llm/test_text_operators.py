@@ -13,6 +13,7 @@ from brute import groups, made_up_documents, shared_lines, without_repeats, word
 from pyspark.sql import functions as F
 
 from rentlake.llm import jaccard_join, language, line_dedup, pieces, quality, repeats, sequences
+from rentlake.llm.words import scan
 
 SCHEMA = "doc_id long, text string, keep string, score double"  # the last two clash with operators' own names
 
@@ -63,6 +64,24 @@ def test_repeated_passages_odd_rows(odd):
     assert repeats.without_repeats(odd.limit(0)).count() == 0
 
 
+def test_repeated_passages_half_equal_hashes(spark):
+    """Two made-up passages that share a phrase and half of their hash are still different."""
+    texts = [" ".join([*(f"p1417x{i}" for i in range(8)), *(f"{k}w{i}" for i in range(12))]) for k in (31913, 35904)]
+    data = "".join(texts).encode()
+    found = scan(np.frombuffer(data, np.uint8), np.array([0, len(texts[0]), len(data)]))
+    a, b = found.windows(20)[1].tolist()
+    assert a != b and a >> 32 == b >> 32
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert [r["n_removed"] for r in repeats.without_repeats(rows).collect()] == [0, 0]
+
+
+def test_repeated_passages_of_common_phrases(docs, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLE", 1.0)
+    monkeypatch.setattr(repeats, "COMMON", 2)
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in repeats.without_repeats(docs).collect()}
+    assert got == without_repeats(rows)
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (1, 60)])
 def test_similar_groups(docs, rows, size, percent):
     found = {r["doc_id"]: r["component"] for r in jaccard_join.similar_groups(docs, size, percent).collect()}
