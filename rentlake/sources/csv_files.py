@@ -1,4 +1,4 @@
-"""Rows of headed CSV files, parsed file by file with their position in the file.
+"""Rows of headed CSV files with their position in the file, from a stream of records.
 
 A file holds either the 11 raw card fields or at least the 13 fact columns, after an
 optional unnamed index column; other widths are rejected. Empty files have no rows.
@@ -7,32 +7,29 @@ optional unnamed index column; other widths are rejected. Empty files have no ro
 from __future__ import annotations
 
 import csv
-import io
+from urllib.parse import unquote
 
 INDEX_NAMES = ("", "_c0", "Unnamed: 0")
 ROWS_PER_BATCH = 5_000
 
 
-def file_rows(path: str, content: bytes, raw_width: int, fact_columns: list[str]):
-    """Yield ``(position, is_raw, values)`` of one file; values follow the raw order or ``fact_columns``."""
-    lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
-    header = next(lines, None)
-    if header is None:
-        return
+def column_places(path: str, header: list[str], raw_width: int, fact_columns: list[str]) -> tuple[bool, list[int]]:
+    """Whether a file with this header is raw, and where its raw fields or ``fact_columns`` stand."""
     first = 1 if header[0] in INDEX_NAMES else 0
     names = header[first:]
     if len(names) == raw_width:
-        places = range(first, len(header))
-    elif len(names) >= len(fact_columns) and set(fact_columns) <= set(names):
-        places = [header.index(c) for c in fact_columns]
-    else:
-        raise ValueError(f"{path}: {len(names)} data columns is neither a raw nor a clean listing file")
-    for position, values in enumerate(v for v in lines if v):
-        yield position, len(names) == raw_width, [values[i] if i < len(values) else None for i in places]
+        return True, list(range(first, len(header)))
+    if len(names) >= len(fact_columns) and set(fact_columns) <= set(names):
+        return False, [header.index(c) for c in fact_columns]
+    raise ValueError(f"{path}: {len(names)} data columns is neither a raw nor a clean listing file")
 
 
 def rows_from_batches(batches, raw_width: int, fact_columns: list[str]):
-    """Arrow batches of ``path, content`` to batches of ``path, pos, is_raw, values``."""
+    """Arrow batches of ``uri, only, record`` to batches of ``path, pos, is_raw, values``.
+
+    The records of a file come together and in order, its header first. ``record`` is the
+    text of a record, or null for one of a single value, which is ``only``.
+    """
     import pyarrow as pa
 
     def batch_of(rows):
@@ -41,13 +38,18 @@ def rows_from_batches(batches, raw_width: int, fact_columns: list[str]):
             [pa.array(path, pa.string()), pa.array(pos, pa.int32()), pa.array(is_raw, pa.bool_()),
              pa.array(values, pa.list_(pa.string()))], names=["path", "pos", "is_raw", "values"])
 
-    rows = []
+    rows, last = [], None
     for batch in batches:
-        for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for row in file_rows(path, content.as_py(), raw_width, fact_columns):
-                rows.append((path, *row))
-                if len(rows) >= ROWS_PER_BATCH:
-                    yield batch_of(rows)
-                    rows = []
+        for uri, only, record in zip(*(c.to_pylist() for c in batch.columns)):
+            values = [only or ""] if record is None else next(csv.reader((record,)))
+            if uri != last:
+                last, path, position = uri, unquote(uri), 0
+                is_raw, places = column_places(path, values, raw_width, fact_columns)
+                continue
+            rows.append((path, position, is_raw, [values[i] if i < len(values) else None for i in places]))
+            position += 1
+            if len(rows) >= ROWS_PER_BATCH:
+                yield batch_of(rows)
+                rows = []
     if rows:
         yield batch_of(rows)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions import text as tx
 from rentlake.schema import FACT_COLUMNS, RAW_FIELDS
-from rentlake.sources import csv_files
+from rentlake.sources import csv_files, sinks
 
 # Ship the CSV reader by value so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(csv_files)
@@ -78,23 +78,29 @@ def lake_file_paths(spark: SparkSession, lake_root: str, glob: str) -> DataFrame
     return spark.createDataFrame(paths, "path string")
 
 
-def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
-    """``path`` and whole ``content`` of the files at or directly in ``path``."""
-    literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
-    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(literal).select("path", "content")
+def _literal(path: str) -> str:
+    """``path`` with its pattern characters escaped."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.html`` files of a folder as ``(uri, html)``, one row per file."""
-    return _files(spark, folder, "*.html").select(F.col("path").alias("uri"), F.col("content").cast("string").alias("html"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(_literal(folder))
+    return files.select(F.col("path").alias("uri"), F.col("content").cast("string").alias("html"))
 
 
 def read_listing_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Listing rows of a CSV file, or of a folder's files, whatever their number: first the
     raw ones (11 text fields), then the clean ones (13 fact columns as text). Both carry
-    ``uri`` and ``pos``, the 0-based row in its file; any other width is an error."""
+    ``uri`` and ``pos``, the 0-based row in its file; any other width is an error.
+
+    Files are streamed record by record, so their size is not limited. Headers differ between
+    files: against a schema of one column, every wider record comes with its whole text."""
     width, columns = len(RAW_FIELDS), list(FACT_COLUMNS)
-    rows = _files(spark, path, "*").where(~F.element_at(F.split("path", "/"), -1).rlike("^[_.]")).mapInArrow(
+    options = sinks.CSV_READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record"}
+    records = (spark.read.schema("only string, record string").options(**options).csv(_literal(path))
+               .select(F.col("_metadata.file_path").alias("uri"), "only", "record"))
+    rows = records.where(~F.element_at(F.split("uri", "/"), -1).rlike("^[_.]")).mapInArrow(
         lambda batches: csv_files.rows_from_batches(batches, width, columns),
         "path string, pos int, is_raw boolean, values array<string>")
 

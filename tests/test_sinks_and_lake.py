@@ -102,6 +102,24 @@ def test_lake_csv_files(spark):
         lake_src.read_listing_csv(spark, f"{root}/bad")[0].collect()
 
 
+def test_lake_csv_files_are_streamed(spark):
+    """Files above the size limit of whole-file reads, with odd but valid records (made up for the test)."""
+    root = fresh("csv")
+    header = "," + ",".join(str(i) for i in range(11)) + "\n"
+    write_file(root, "página 1+%20.csv", "\ufeff" + header + '0,/x/M1,i,"a\n\n""b"", c",5" x,T\n\n1\n,,,,,,,,,,,\n')
+    write_file(root, "página 2.csv", "")
+    write_file(root, "página 3.csv", ",".join(["more", *reversed(FACT_COLUMNS)]) + "\n" + ",".join(["x", *reversed(FACT_COLUMNS)]) + "\n")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 10)
+    try:
+        raw, clean = (part.orderBy("pos").collect() for part in lake_src.read_listing_csv(spark, root))
+    finally:
+        spark.conf.unset(limit)
+    assert [(r.pos, r.alt_img, r.barrio) for r in raw] == [(0, 'a\n\n"b", c', '5" x'), (1, None, None), (2, "", "")]
+    assert {r.uri.rsplit("/", 1)[1] for r in raw} == {"página 1+%20.csv"}
+    assert [[r[c] for c in FACT_COLUMNS] for r in clean] == [list(FACT_COLUMNS)]
+
+
 def test_load_listings_prefers_pages(spark, sf001):
     rows = lake.load_listings(spark, sf001)
     assert {r.source for r in rows.select("source").distinct().collect()} == {"html"}
