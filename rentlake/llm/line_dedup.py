@@ -8,8 +8,9 @@ The hashed keys are dealt to equal hash ranges and sorted by key and descending
 id; one streaming pass then sees the surviving occurrence of every key first and needs to
 remember one more document until a key's count is certain. The result is one compressed
 keep bitmap per changed document, not text. Before the shuffle, each batch of documents
-sends at most ``min_docs`` documents per key for judgement (the others certainly lose the
-line), so a line found everywhere stays cheap.
+sends at most ``min_docs`` documents per key for judgement. The others certainly lose the
+line; their rows are spread by document and line number, so a line found everywhere fills
+no task.
 
 Defined cases: a null or empty text is one empty line and never changes. Rows sharing a
 document id count as one document. A null id counts as the smallest document.
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.llm.tables import bound_batches, hash_range, shuffle_partitions, text_key
+from rentlake.llm.words import mix
 
 STRIPPED = b" \t\n\x0b\x0c\r"
 LINE_SCHEMA = "key_hi long, key_lo long, doc_id long, text_key int, line int, n_lines int, settled boolean"
@@ -58,8 +60,13 @@ def _line_rows(batches, min_chars: int, min_docs: int):
                 rows.append((ids[r], keys[r], at, n, settled))
         if not rows:
             continue
-        halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
+        halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2).copy()
         doc, key, at, n, settled = zip(*rows, strict=True)
+        certain = np.flatnonzero(settled)
+        if len(certain):
+            place = np.array([(doc[i] or 0, key[i], at[i]) for i in certain], np.int64).view(np.uint64)
+            halves[certain, 0] = mix(mix(mix(place[:, 0]) + place[:, 1]) + place[:, 2]).view(np.int64)
+            halves[certain, 1] = 0
         yield pa.RecordBatch.from_arrays(
             [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(doc, pa.int64()), pa.array(key, pa.int32()),
              pa.array(at, pa.int32()), pa.array(n, pa.int32()), pa.array(settled, pa.bool_())],

@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from brute import groups, made_up_documents, shared_lines, without_repeats, words
@@ -52,6 +53,15 @@ def test_shared_lines_odd_rows(odd):
     assert line_dedup.with_kept_text(odd.limit(0)).count() == 0
 
 
+def test_rows_of_a_line_found_everywhere_are_spread():
+    n = 100
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([7] * n, pa.int32()), pa.array(["a line in every document"] * n)],
+                                       names=["doc_id", "text_key", "text"])
+    (rows,) = line_dedup._line_rows([batch], 20, 3)
+    sent = [r for r in rows.to_pylist() if r["settled"]]
+    assert len(sent) == n - 3 and len({r["key_hi"] for r in sent}) == n - 3
+
+
 def test_repeated_passages(docs, rows):
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in repeats.without_repeats(docs).collect()}
     assert got == without_repeats(rows)
