@@ -24,6 +24,8 @@ from rentlake.llm.tables import stored
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 LINK = r"""(?i)href\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
+SMALLEST = 1e-300  # ranks below lose their digits and would never settle
+
 
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -70,14 +72,19 @@ def host_links(pages: DataFrame) -> DataFrame:
             .select("source", "target", (F.col("n") / F.col("total")).alias("share"), (F.col("n") / F.col("back_total")).alias("back_share")))
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, passes: int = 20) -> DataFrame:
-    """``host, trust, distrust`` from seeds with the same columns, until the ranks settle."""
+def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``host, trust, distrust`` from seeds with the same columns, until the ranks settle.
+
+    A verdict compares a host's own two ranks, however small they are, so every rank has to
+    settle to within ``tolerance`` of itself; a host just reached keeps the passes going.
+    """
     links = stored(links, "host-links")
     start = seeds.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
     share = seeds.select("host", (F.col("trust") / (start["t"] or 1.0)).alias("trust"), (F.col("distrust") / (start["d"] or 1.0)).alias("distrust"))
     seeds = ranks = stored(share, "trust")
     none = F.lit(0.0)
-    for _ in range(passes):
+    moving = True
+    while moving:
         sent = ranks.join(links, ranks["host"] == links["source"]).select(
             F.col("target").alias("host"), (damping * F.col("trust") * F.col("share")).alias("trust"), none.alias("distrust"))
         returned = ranks.join(links, ranks["host"] == links["target"]).select(
@@ -85,10 +92,9 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tole
         seeded = seeds.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust"))
         new = stored(seeded.union(sent).union(returned).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), "trust")
         before = ranks.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
-        moved = new.join(before, "host", "left").agg(F.sum(F.abs(F.col("trust") - F.coalesce("t", none)) + F.abs(F.col("distrust") - F.coalesce("d", none)))).first()[0]
+        moved = [F.abs(F.col(rank) - F.coalesce(old, none)) > tolerance * F.col(rank) + SMALLEST for rank, old in (("trust", "t"), ("distrust", "d"))]
+        moving = not new.join(before, "host", "left").where(moved[0] | moved[1]).isEmpty()
         ranks = new
-        if (moved or 0.0) < tolerance:
-            break
     return ranks
 
 

@@ -93,3 +93,13 @@ def test_pipeline_stages(spark):
         docs = stored(stage(spark, docs, ""), "stage")
     assert docs.where("NOT decodes").count() == 0
     assert docs.count() > 10
+
+
+def test_distrust_reaches_far_hosts_of_a_small_seed(spark):
+    """A chain of made-up hosts leads to a blocked one that holds a millionth of all distrust."""
+    n = 22
+    seeds = spark.createDataFrame([("elsewhere", 0.0, 1e6), ("h0", 0.0, 1.0)], "host string, trust double, distrust double")
+    links = spark.createDataFrame([(f"h{i + 1}", f"h{i}", 1.0, 1.0) for i in range(n)],
+                                  "source string, target string, share double, back_share double")
+    ranks = {r["host"]: r["distrust"] for r in url_filter.spread_trust(seeds, links).collect()}
+    assert ranks[f"h{n}"] == pytest.approx(0.15 * 0.85 ** n / (1e6 + 1))
