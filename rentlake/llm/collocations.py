@@ -35,6 +35,7 @@ CHUNK_BYTES = 8 << 20
 FILTER_BITS = 27
 #: Slices of the hash space per shuffle partition; a task merges one slice at a time.
 SLICES = 8
+RANK_PARTS = 64
 STRIPES = "slice int, prefix binary, size binary, next binary, n binary"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -205,8 +206,10 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
               .groupBy("ids").agg(F.max("n").alias("longer")))
     own = (phrases.join(within, "ids", "left").where(F.col("longer").isNull() | (100 * F.col("longer") < percent * F.col("n")))
            .select("phrase", "lang", "text", F.col("n").alias("a")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "text"))
-    best = own.join(weakest, "phrase").withColumn("rank", place).where(F.col("rank") <= top)
+    best = own.join(weakest, "phrase").withColumn("_part", F.pmod("phrase", F.lit(RANK_PARTS)))
+    for family in (["lang", "_part"], ["lang"]):  # only the best of every part are ranked together
+        place = F.row_number().over(Window.partitionBy(*family).orderBy(F.desc("score"), F.desc("a"), "text"))
+        best = best.withColumn("rank", place).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"),
                                             "a", "l", "r", F.col("total").alias("n"), "score")
 

@@ -89,8 +89,9 @@ def fit_compression(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     if the labels are all of one kind."""
     known = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg((F.max("quality") == 1).alias("good")))
+    good, bad = (known.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for kind in ("good", "NOT good"))
     place = F.row_number().over(Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = F.broadcast(known.withColumn("place", place).where(F.col("place") <= sample_rows))
+    sample = F.broadcast(good.union(bad).withColumn("place", place))
     length = F.length("text")
     count = F.least(F.ceil(length / PASSAGE_CHARS).cast("int"), F.lit(PASSAGES))
     passages = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substring(

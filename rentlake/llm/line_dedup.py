@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from rentlake.llm.tables import bound_batches, hash_range, shuffle_partitions, text_key
 from rentlake.llm.words import mix
 
+NO_ID = -(1 << 63)
 STRIPPED = b" \t\n\x0b\x0c\r"
 LINE_SCHEMA = "key_hi long, key_lo long, doc_id long, text_key int, line int, n_lines int, settled boolean"
 
@@ -52,7 +53,7 @@ def _line_rows(batches, min_chars: int, min_docs: int):
         for digest, places in found.items():
             last = None
             if len(places) > min_docs:
-                held = sorted({-1 if ids[r] is None else ids[r] for r, _, _ in places}, reverse=True)
+                held = sorted({NO_ID if ids[r] is None else ids[r] for r, _, _ in places}, reverse=True)
                 last = held[min_docs - 1] if len(held) > min_docs else None
             for r, at, n in places:
                 settled = last is not None and (ids[r] is None or ids[r] < last)

@@ -46,12 +46,12 @@ def _shared_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, levels: list[str], budget: float, max_epochs: float) -> DataFrame:
     """``levels, tokens, part`` from leaves with ``levels, tokens, weight``. A node weighs as
     much as its leaves together."""
-    leaves = leaves.withColumn("room", F.col("tokens") * max_epochs)
+    leaves = leaves.where("weight > 0").withColumn("room", F.col("tokens") * max_epochs)
     given = None
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
         nodes = leaves.groupBy(*path).agg(F.sum("weight").alias("weight"), F.sum("room").alias("room"), F.sum("tokens").alias("tokens"))
-        nodes = nodes.where("weight > 0").withColumn("_id", F.to_json(F.struct(*path)))
+        nodes = nodes.withColumn("_id", F.to_json(F.struct(*path)))
         if given is None:
             nodes = nodes.withColumn("budget", F.lit(float(budget)))
         else:
@@ -106,16 +106,16 @@ def smoothed_weights(docs: DataFrame, levels: list[str], tokens: Column, power:
     return sizes.select(*levels, F.pow("size", F.lit(power)).alias("weight")), total
 
 
-def with_length_class(docs: DataFrame) -> DataFrame:
-    """Add ``length_class``: short (under 2,000 characters) and long texts are mixed as two domains."""
-    return docs.withColumn("length_class", F.when(F.length("text") >= 2_000, "long").otherwise("short"))
+def length_class(text: Column) -> Column:
+    """Short (under 2,000 characters) and long texts are mixed as two domains."""
+    return F.when(F.length(text) >= 2_000, "long").otherwise("short")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document enters a mix that favours small sources, at the corpus's own size."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang", "source", "text")
     tokens = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    sized = with_length_class(docs).withColumn("n_tokens", tokens).drop("text")
+    sized = docs.withColumn("length_class", length_class(F.col("text"))).withColumn("n_tokens", tokens).drop("text")
     levels = ["length_class", "lang", "source"]
     sized = stored(sized, "document-sizes")
     weights, total = smoothed_weights(sized, levels, F.col("n_tokens"))

@@ -22,11 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentlake.llm.tables import stored
+
 BLOCK_ROWS = 8_192
 PROJECTIONS = 384
 OPENED = 32
 AGREEMENT = 0.3
 SHARE = 0.2
+#: Vectors verified in any block; smaller blocks are searched completely.
+LEAST_VERIFIED = 1_500
 
 
 class Block:
@@ -63,7 +67,8 @@ class Block:
             width *= 1.15
 
     def nearest(self, query_id: int, query: np.ndarray, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-        found = self.candidates(query, min(len(self.ids), max(share * len(self.ids), 4 * k)))
+        enough = max(share * len(self.ids), LEAST_VERIFIED, 4 * k)
+        found = self.candidates(query, enough) if enough < len(self.ids) else np.arange(len(self.ids))
         found = found[self.ids[found] != query_id]
         score = np.einsum("ij,j->i", self.vectors[found], query)
         best = np.lexsort((self.ids[found], -score))[:k]
@@ -102,14 +107,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, share:
     valid = (vectors.select(F.col("vec_id").cast("long"), value.alias("embedding"), is_query.alias("query"))
              .where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite))
     norm = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)
-    valid = valid.where(norm > 0).dropDuplicates(["vec_id", "embedding"])
+    valid = stored(valid.where(norm > 0).dropDuplicates(["vec_id", "embedding"]), "vectors")
     facts = valid.agg(F.count(F.lit(1)), F.sqrt(F.max(norm)), F.min_by(F.size("embedding"), "vec_id")).first()
     blocks = max(1, -(-facts[0] // BLOCK_ROWS))
     same = valid.where(F.size("embedding") == (facts[2] or 0))
-    stored = same.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("query"), "vec_id", "embedding")
-    asked = same.where("query").select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+    members = same.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("query"), "vec_id", "embedding")
+    asked = same.where("query").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
                                        F.lit(True).alias("query"), "vec_id", "embedding")
-    ordered = stored.union(asked).repartition(blocks, "block").sortWithinPartitions("block", "query", "vec_id")
+    ordered = members.union(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "query", "vec_id")
     longest = facts[1] or 1.0
     found = ordered.mapInArrow(lambda b: _search_blocks(b, k, share, longest), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

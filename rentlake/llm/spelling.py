@@ -48,10 +48,10 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray):
 
 def _word_rows(batches, min_chars: int):
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column(0), max_bytes=8 << 20, max_texts=1 << 20):
+        for _, _, data, offsets in text_chunks(batch.column(0), max_bytes=4 << 20, max_texts=1 << 20):
             words = letter_runs(data, offsets)
             _, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-            leads = np.concatenate([[0], np.cumsum(words.data == 0xC3)])
+            leads = np.concatenate([[0], np.cumsum(words.data == 0xC3, dtype=np.int32)])
             chars = words.ends - words.starts - (leads[words.ends] - leads[words.starts])
             long = chars[first] >= min_chars
             yield pa.RecordBatch.from_arrays([word_texts(words, first[long]), pa.array(n[long], pa.int64())], names=["word", "n"])

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from brute import made_up_documents
@@ -39,6 +43,21 @@ def test_neighbours_of_few_vectors(spark):
     assert neighbours.nearest_neighbours(data.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_neighbours_recall_of_stored_vectors(spark, folder):
+    path = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    rows = spark.read.parquet(f"{path}/embeddings.parquet").where("embedding IS NOT NULL AND vec_id IS NOT NULL").collect()
+    rows = {r["vec_id"]: r["embedding"] for r in rows if None not in r["embedding"] and np.isfinite(r["embedding"]).all() and any(r["embedding"])}
+    ids, x = np.array(sorted(rows)), np.array([rows[i] for i in sorted(rows)], float)
+    found = neighbours.embedding_neighbours(spark, path).collect()
+    hits = wanted = 0
+    for q in ids[ids % 20 == 0]:
+        best = ids[np.argsort(-(x @ rows[q]), kind="stable")]
+        best = set(best[best != q][:20].tolist())
+        hits, wanted = hits + len(best & {r["vec_id"] for r in found if r["query_id"] == q}), wanted + len(best)
+    assert hits >= 0.9 * wanted
+
+
 def test_url_rules_and_trust(spark):
     """Made-up pages: a linking host shares the distrust of the blocked host it links to."""
     link = '<a href="http://bad.net/x">x</a>'
@@ -67,6 +86,13 @@ def test_shortage_goes_to_siblings_first(spark):
     assert full == {("a", "x"): 10.0, ("a", "y"): 500.0, ("b", "x"): 500.0}
 
 
+def test_leaves_without_weight_leave_no_budget_unspent(spark):
+    leaves = spark.createDataFrame([("a", "x", 100.0, 1.0), ("a", "y", 900.0, 0.0), ("b", "x", 500.0, 1.0), ("b", "y", 50.0, None)],
+                                   "top string, leaf string, tokens double, weight double")
+    parts = {(r["top"], r["leaf"]): r["part"] for r in mixing.leaf_budgets(leaves, ["top", "leaf"], 600, 1).collect()}
+    assert parts == {("a", "x"): 100.0, ("b", "x"): 500.0}
+
+
 def test_mix_meets_budgets(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"),
                                     F.lit(10).alias("size"), F.lit("kept").alias("copies"))
@@ -77,6 +103,36 @@ def test_mix_meets_budgets(spark):
     assert mixing.mixed(docs.limit(0), weights, ["source"], F.col("size"), 100).count() == 0
 
 
+def test_encoding_keeps_columns_with_its_own_names(spark):
+    docs = spark.createDataFrame([(1, "a text", "x", 7, 8)], "doc_id long, text string, ids string, n_tokens int, n_tokens_before int")
+    row = corpus_pipeline.encode_texts(spark, docs, "").first()
+    assert (row["ids_before"], row["n_tokens_before_before"], row["n_tokens_before"], row["decodes"]) == ("x", 7, 8, True)
+
+
+def test_mixing_keeps_a_length_class_column(spark):
+    docs = spark.createDataFrame([(i, "some words", "en", "s", "KEEP") for i in range(9)], "doc_id long, text string, lang string, source string, length_class string")
+    assert {r["length_class"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect()} == {"KEEP"}
+
+
+def test_workers_need_no_installed_package(tmp_path):
+    """Tasks run although the workers cannot import the library."""
+    code = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(os.path.dirname(mixing.__file__.rsplit("/", 1)[0]))!r})
+from pyspark.sql import SparkSession
+from rentlake.llm import collocations, jaccard_join, spelling
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", {str(tmp_path)!r}).getOrCreate())
+docs = spark.createDataFrame([(i, "en", "seven words that are the same everywhere") for i in range(3)], "doc_id long, lang string, text string")
+print("groups", sorted(map(tuple, jaccard_join.similar_groups(docs).collect())))
+print("phrases", collocations.collocations(docs, least=3).count(), "words", spelling.word_counts(docs).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300, check=False)
+    assert "groups [(0, 0), (1, 0), (2, 0)]" in done.stdout, done.stderr[-2000:]
+    assert "phrases 5 words 3" in done.stdout
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 90), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.components(links).collect()}
