@@ -20,8 +20,6 @@ links. Rows sharing a document id are one node. A null id has no component.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +55,6 @@ def gram_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     return packed & GRAM_MASK, bounds
 
 
-@cache
 def size_bands(percent: int, longest: int) -> np.ndarray:
     """First set size of every band; a band spans two steps of the size ratio."""
     starts = [1]
@@ -66,7 +63,6 @@ def size_bands(percent: int, longest: int) -> np.ndarray:
     return np.array(starts)
 
 
-@cache
 def segments(lowest: int, highest: int, percent: int) -> tuple[int, int, int]:
     """(segments, how many of them tolerate one difference, spare segments) for a size band."""
     widest = highest + highest * 100 // percent
@@ -84,10 +80,10 @@ def segments(lowest: int, highest: int, percent: int) -> tuple[int, int, int]:
     return count + spare, tolerant, spare
 
 
-def _segment_keys(grams, bounds, texts, band, starts, percent):
-    """Keys of the chosen texts in the given band: arrays (text, key)."""
-    plan = np.array([segments(int(starts[b]), int(starts[b + 1]) - 1, percent) for b in range(int(band.max()) + 1)])[band]
-    count, tolerant, spare = plan.T
+def _segment_keys(grams, bounds, texts, band, plan):
+    """Keys of the chosen texts in the given bands: arrays (text, key). ``plan`` holds the
+    result of :func:`segments` for every band."""
+    count, tolerant, spare = plan[band].T
     base = np.concatenate([[0], np.cumsum(count)])
     size = bounds[texts + 1] - bounds[texts]
     owner = np.repeat(np.arange(len(texts)), size)
@@ -110,6 +106,7 @@ def _segment_keys(grams, bounds, texts, band, starts, percent):
 
 def _bucket_rows(batches, size: int, percent: int):
     """Segment keys of every document, for its own size band and the one below if needed."""
+    starts = plan = np.empty(0, np.int64)
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for lo, hi, data, offsets in text_chunks(batch.column(1)):
@@ -124,13 +121,15 @@ def _bucket_rows(batches, size: int, percent: int):
             twin = texts[leader[group]]
             copies = texts[twin != texts]
             texts = texts[twin == texts]
-            starts = size_bands(percent, int(n.max()))
+            if not len(starts) or n.max() >= starts[-1]:
+                starts = size_bands(percent, int(n.max()))
+                plan = np.array([segments(int(a), int(b) - 1, percent) for a, b in zip(starts[:-1], starts[1:], strict=True)])
             band = np.searchsorted(starts, n, side="right") - 1
             below = texts[(band[texts] > 0) & (percent * n[texts] < 100 * starts[band[texts]])]
-            doc, key = _segment_keys(grams, bounds, texts, band[texts], starts, percent)
+            doc, key = _segment_keys(grams, bounds, texts, band[texts], plan)
             own = np.ones(len(doc), bool)
             if len(below):
-                more, keys = _segment_keys(grams, bounds, below, band[below] - 1, starts, percent)
+                more, keys = _segment_keys(grams, bounds, below, band[below] - 1, plan)
                 doc, key, own = np.concatenate([doc, more]), np.concatenate([key, keys]), np.concatenate([own, np.zeros(len(more), bool)])
             doc, key, own = np.concatenate([doc, copies]), np.concatenate([key, mix(ids[lo + copies].view(np.uint64))]), np.concatenate([own, np.ones(len(copies), bool)])
             lead = pa.array(np.concatenate([np.zeros(len(doc) - len(copies), np.int64), ids[lo + twin[twin != np.flatnonzero(n)]]]),
@@ -216,6 +215,7 @@ def _linked(batches, size: int, percent: int):
 def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a, b``) whose full sets reach the threshold. Each text is sent once per hub ``a``;
     a hub with many partners is split into parts that get a copy of its text."""
+    pairs = stored(pairs, "pairs")  # read for the members and for the hubs, computed once
     part = F.pmod(F.xxhash64("b"), F.lit(64))
     members = pairs.select("a", F.col("b").alias("doc_id"), F.lit(True).alias("member"), part.alias("part"))
     hubs = pairs.select("a", F.col("a").alias("doc_id"), F.lit(False).alias("member"), part.alias("part")).distinct()
