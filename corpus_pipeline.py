@@ -1,7 +1,7 @@
 """Cleaning pipeline for a training corpus: a table of documents in, token ids out.
 
 Every stage takes the documents that the one before kept and returns the same columns;
-the last one adds the ids. ``run`` writes each stage's result to the shared checkpoint
+the last one adds the ids. Names starting with an underscore are reserved. ``run`` writes each stage's result to the shared checkpoint
 folder, so a lost executor never costs more than the stage at work.
 """
 
@@ -39,8 +39,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that small sources weigh more, at the same total size."""
-    levels = ["length_class", "lang", "source"]
-    sized = mixing.with_length_class(docs)
+    levels = ["_length_class", "lang", "source"]
+    sized = docs.withColumn("_length_class", mixing.length_class(F.col("text")))
     tokens = F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0))
     weights, total = mixing.smoothed_weights(sized, levels, tokens)
     taken = mixing.mixed(sized, weights, levels, tokens, total)
@@ -48,8 +48,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add piece ids, their number, and whether they decode to the same text."""
+    """Add ``ids``, ``n_tokens`` and ``decodes`` (whether the ids give the same text). Columns
+    that already have one of these names stay, with ``_before`` behind their names."""
     model = pieces.model_bytes()
+    for name in [c for c in docs.columns if c.lower() in ("ids", "n_tokens", "decodes")]:
+        free = f"{name}_before"
+        while free.lower() in map(str.lower, docs.columns):
+            free += "_before"
+        docs = docs.withColumnRenamed(name, free)
     coded = docs.withColumn("ids", pieces.encode(F.col("text"), model))
     same = pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
     return coded.withColumn("n_tokens", F.size("ids")).withColumn("decodes", same)
