@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rentlake.plans import chat, exports, lake, market_run, model, requests
+from rentlake.plans import backfill, chat, exports, lake, market_run, model, requests
 from rentlake.streaming import intents, listing_state
 from rentlake.streaming import requests as request_stream
 
@@ -29,6 +29,7 @@ JOBS = {
     "latest_page": lake.latest_page,
     "lake_freshness": lake.lake_freshness,
     "land_page_snapshot": lake.land_page_snapshot,
+    "snapshot_fact_backfill": backfill.snapshot_fact_backfill,
     "merge_listing_history": lake.merge_listing_history,
     "stale_listings": lake.stale_listings,
     "snapshot_price_trend": lake.snapshot_price_trend,
@@ -88,6 +89,8 @@ JOBS = {
     "recommend_by_budget": exports.recommend_by_budget,
     "explain_recommendation": exports.explain_recommendation,
     "recommend_batch": requests.recommend_batch,
+    "recommend_as_of_request": requests.recommend_as_of_request,
+    "neighbourhood_demand": requests.neighbourhood_demand,
     # Chat
     "question_intents": chat.question_intents,
     "question_facts": chat.question_facts,

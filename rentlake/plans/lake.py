@@ -18,7 +18,7 @@ from rentlake.operators.clean import coerce_numeric, read_csv_nulls, with_price_
 from rentlake.operators.layout import spread_small_input
 from rentlake.schema import FACT_COLUMNS, FACT_FIELDS, RAW_FIELDS
 from rentlake.session import checkpoint_root, fresh_output_dir
-from rentlake.sources import lake, sinks
+from rentlake.sources import lake, landing, sinks
 from rentlake.sources.tables import read_table, table_path
 
 
@@ -237,6 +237,11 @@ _SNAPSHOT_ROWS_SQL = f"""
 SELECT * FROM (SELECT *, TRY_CAST({_date_segment_sql('path')} AS DATE) AS snapshot FROM raw_listings)
 WHERE starts_with(path, 'alquileres/') AND snapshot IS NOT NULL"""
 
+
+def snapshot_dates_sql() -> str:
+    return f"SELECT DISTINCT snapshot FROM ({_SNAPSHOT_ROWS_SQL})"
+
+
 SNAPSHOT_SURVIVORS_SQL = _quality_sql(clean_sql(f"({_SNAPSHOT_ROWS_SQL})", "seq, snapshot"), "seq", "snapshot")
 
 SNAPSHOT_PRICE_TREND_SQL = f"""
@@ -272,7 +277,7 @@ def neighbourhood_supply_trend(spark: SparkSession, tables_dir: str) -> DataFram
 
 NEIGHBOURHOOD_SUPPLY_TREND_SQL = f"""
 WITH s AS ({SNAPSHOT_SURVIVORS_SQL}),
-d AS (SELECT DISTINCT snapshot FROM ({_SNAPSHOT_ROWS_SQL})),
+d AS ({snapshot_dates_sql()}),
 b AS (SELECT DISTINCT barrio FROM s WHERE barrio IS NOT NULL),
 g AS (SELECT d.snapshot, b.barrio, count(s.snapshot) AS ofertas FROM d CROSS JOIN b
       LEFT JOIN s ON s.snapshot = d.snapshot AND s.barrio = b.barrio GROUP BY ALL),
@@ -444,16 +449,9 @@ def extraction_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir:
 
 def land_page_snapshot(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Land pages under (portal, snapshot) partitions and report pages per partition."""
-    pages = read_table(spark, tables_dir, "listing_pages")
-    snap = tx.date_segment(F.col("path"))
-    dated = pages.where(snap.isNotNull()).withColumns(
-        {"portal": tx.first_segment(F.col("path")), "snapshot": snap})
     target = table_dir or fresh_output_dir(spark, "landed_pages")
-    sinks.land_pages(dated, target)
-    # Declared types: nothing may have been landed, and a portal named 007 stays text.
-    landed = spark.read.schema(dated.schema).parquet(target)
-    return landed.groupBy(F.col("portal").cast("string").alias("portal"),
-                          F.col("snapshot").cast("string").alias("snapshot")).agg(
+    landing.land_pages(read_table(spark, tables_dir, "listing_pages"), target)
+    return landing.read_landed_pages(spark, target).groupBy("portal", "snapshot").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("html") == "").alias("empty_pages"))
 
 

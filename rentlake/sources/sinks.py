@@ -1,4 +1,4 @@
-"""Sinks: the fact table as Parquet and CSV, BI tables, raw CSV, landed pages.
+"""Sinks: the fact table as Parquet and CSV, BI tables, raw CSV, tables of landed days.
 
 CSV is written with a header, quotes doubled inside quoted values, and values
 neither trimmed nor changed, so every written file reads back to the same values.
@@ -73,8 +73,8 @@ def write_raw_csv(raw: DataFrame, path: str, order: str = "seq") -> str:
     return path
 
 
-def land_pages(pages: DataFrame, table_dir: str) -> None:
-    """Write pages partitioned by portal and snapshot date; only the partitions
-    present in ``pages`` are replaced."""
-    (pages.hint("rebalance", "portal", "snapshot").write.mode("overwrite")
+def replace_days(rows: DataFrame, table_dir: str) -> None:
+    """Write rows partitioned by portal and snapshot date; only the partitions
+    present in ``rows`` are replaced."""
+    (rows.hint("rebalance", "portal", "snapshot").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("portal", "snapshot").parquet(table_dir))

@@ -67,6 +67,16 @@ def test_hot_listing_id_is_combined_map_side(spark):
     assert got == sorted(firsts.values())
 
 
-def test_catalog_covers_every_job_module():
-    from rentlake.plans.catalog import JOBS
-    assert len(JOBS) == 74 and all(callable(f) for f in JOBS.values())
+def test_catalog_names_every_job():
+    """Every public function of the job modules that takes a session and a folder has a name."""
+    import inspect
+
+    from rentlake.plans import backfill, catalog, chat, exports, lake, market_run, model, requests
+    listed = set(catalog.JOBS.values())
+    inputs = {"load_exports", "refreshed_fact", "summary_inputs", "cleaned_raw", "dated_rows", "history_rows", "newest_csv_rows",
+              "newest_pages", "snapshot_survivors"}  # shared by several jobs
+    for module in (backfill, chat, exports, lake, market_run, model, requests):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            public = job.__module__ == module.__name__ and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]
+            if public and not name.startswith("_"):
+                assert job in listed or name in inputs, name

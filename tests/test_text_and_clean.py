@@ -57,19 +57,22 @@ def raw_frame(spark, rows):
     return spark.createDataFrame(rows, "seq bigint, " + ", ".join(f"{f} string" for f in RAW_FIELDS))
 
 
-def test_clean_listings_known_rows(spark):
-    # Two raw rows written for this test, as CSV text, with their cleaned values.
-    rows = [
-        (1, "/arriendo/estudio-M70412", "a.png", " vista al parque ", " EL RECREO ", " ESTUDIO AMOBLADO ",
-         "$ 975.000", "975000", "-1.0", "1", "-1.0", "2"),
-        (2, "/x-M8", "b.png", "sala", "LOS CEREZOS   Zona Norte", "CASA", "$ 3.250.000", "3250000", "96.5", "4", "2.5", "1"),
-    ]
+RAW = {"url": "/ver/M1", "url_img": None, "alt_img": None, "barrio": None, "titulo": None, "precio_str": None, "precio": None,
+       "area": None, "habitaciones": None, "banos": None, "parqueaderos": None}
+# One rule per line: raw field, its text, column and value after cleaning.
+RULES = [
+    ("barrio", "SAN JOSÉ-sur\u00a0\u00a0Sector 3", "barrio", "San José-Sur"), ("barrio", "\tpie de monte", "barrio", "Pie De Monte"),
+    ("titulo", "  dúplex 2do PISO", "servicio", "Dúplex 2Do Piso"), ("alt_img", "o'higgins 5b", "alt_img", "O'Higgins 5B"),
+    ("precio", "820000.99", "precio", 820000), ("precio", "-1", "precio", -1), ("area", "33.75", "area", 33.75), ("area", "-1", "area", None),
+    ("habitaciones", "4.7", "habitaciones", 4), ("banos", "-1.0", "banos", None), ("parqueaderos", "0", "parqueaderos", 0),
+    ("url", "/ver/mM0Z-M9", "id", "M0Z"), ("url", "/ver/m0", "id", None), ("url", "/ver/m0", "link", tx.DEFAULT_BASE_URL + "/ver/m0"),
+]
+
+
+def test_clean_listings_rule_by_rule(spark):
+    rows = [(i, *{**RAW, field: text}.values()) for i, (field, text, _, _) in enumerate(RULES)]
     out = {r.seq: r for r in clean_listings(raw_frame(spark, rows), carry=["seq"]).collect()}
-    a, b = out[1], out[2]
-    assert (a.barrio, a.servicio, a.alt_img, a.id) == ("El Recreo", "Estudio Amoblado", "Vista Al Parque", "M70412")
-    assert a.area is None and a.habitaciones == 1 and a.banos is None and a.parqueaderos == 2
-    assert a.link == tx.DEFAULT_BASE_URL + "/arriendo/estudio-M70412" and a.precio == 975000
-    assert (b.barrio, b.area, b.banos, b.id) == ("Los Cerezos", 96.5, 2.5, "M8")
+    assert [out[i][name] for i, (_, _, name, _) in enumerate(RULES)] == [value for *_, value in RULES]
 
 
 def test_clean_listings_odd_rows(spark):
