@@ -31,6 +31,7 @@ JOBS = {
     "land_page_snapshot": lake.land_page_snapshot,
     "snapshot_fact_backfill": backfill.snapshot_fact_backfill,
     "merge_listing_history": lake.merge_listing_history,
+    "keyword_index": lake.keyword_index,
     "stale_listings": lake.stale_listings,
     "snapshot_price_trend": lake.snapshot_price_trend,
     "listing_price_changes": lake.listing_price_changes,
@@ -67,6 +68,7 @@ JOBS = {
     "neighbourhood_type_mix": exports.neighbourhood_type_mix,
     # Dashboard and search
     "dashboard_fact_load": exports.dashboard_fact_load,
+    "market_cube": exports.market_cube,
     "market_kpis": exports.market_kpis,
     "market_kpis_by_neighbourhood": exports.market_kpis_by_neighbourhood,
     "offer_share": exports.offer_share,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.quantiles import Quantile, aggregate_with_quantiles
-from rentlake.operators import dashboard, market, quality, scoring, summary
+from rentlake.operators import cube, dashboard, market, quality, scoring, summary
 from rentlake.operators.clean import with_price_per_m2, with_property_type
 from rentlake.schema import CORRELATION_VARIABLES, FACT_COLUMNS
 from rentlake.session import fresh_output_dir
@@ -403,6 +403,13 @@ SELECT barrio, mediana_valor_m2, CASE WHEN ref = 0 THEN NULL ELSE mediana_valor_
 FROM m, ref""")
 
 
+def market_cube(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Summarise every export and answer all slices by neighbourhood, type and bedrooms."""
+    store_dir = store_dir or fresh_output_dir(spark, "market_summaries")
+    cube.summarise_exports(load_exports(spark, tables_dir), store_dir)
+    return cube.market_cube(cube.read_summaries(spark, store_dir))
+
+
 def facet_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.facet_domains(load_exports(spark, tables_dir))
 

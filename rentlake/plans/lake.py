@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.functions import text as tx
-from rentlake.operators import extract, history, quality
+from rentlake.operators import extract, history, quality, word_index
 from rentlake.operators.clean import clean_listings as clean_rows
 from rentlake.operators.clean import coerce_numeric, read_csv_nulls, with_price_per_m2, with_property_type
 from rentlake.operators.layout import spread_small_input
@@ -339,6 +339,21 @@ FROM r GROUP BY id
 """
 
 
+def keyword_index(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Index the words of every listing in the history; per word, listings and median rent."""
+    store_dir = store_dir or fresh_output_dir(spark, "word_index")
+    word_index.add_to_index(history_rows(spark, tables_dir), store_dir)
+    return word_index.word_figures(spark, store_dir)
+
+
+KEYWORD_INDEX_SQL = f"""
+WITH w AS (SELECT DISTINCT id, precio, unnest(
+               regexp_extract_all(lower(coalesce(barrio, '') || ' ' || coalesce(servicio, '')), '[\\p{{L}}\\p{{Nd}}]+')) AS palabra
+           FROM ({MERGE_LISTING_HISTORY_SQL}))
+SELECT palabra, count(*) AS anuncios, median(precio)::DOUBLE AS mediana_precio FROM w GROUP BY palabra
+"""
+
+
 def listing_time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each listing stayed and how its rent changed, next to its neighbourhood's medians."""
     checkpoint_root(spark)
