@@ -27,11 +27,18 @@ def _order_key(order: list[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def first_per_id(df: DataFrame, order: list[str], id_col: str = "id", within: list[str] | None = None) -> DataFrame:
+def _id_keys(order: list[str], id_col: str, within: list[str] | None, keep_null_ids: bool) -> list[str | Column]:
+    """Grouping keys of a listing; with ``keep_null_ids`` every row without an id is its own."""
+    own = [F.when(F.col(id_col).isNull(), _order_key(order)).alias("_own")] if keep_null_ids else []
+    return [*(within or []), id_col, *own]
+
+
+def first_per_id(df: DataFrame, order: list[str], id_col: str = "id", within: list[str] | None = None,
+                 keep_null_ids: bool = False) -> DataFrame:
     """Keep the first row per id by the unique ``order`` columns; rows with a null id
-    count as one id, so only the first of them survives. ``within`` names columns
-    (such as a snapshot date) that scope the id."""
-    firsts = df.groupBy(*(within or []), id_col).agg(F.min(_order_key(order)).alias("_first"))
+    count as one id, so only the first of them survives, unless ``keep_null_ids`` keeps
+    them all. ``within`` names columns (such as a snapshot date) that scope the id."""
+    firsts = df.groupBy(*_id_keys(order, id_col, within, keep_null_ids)).agg(F.min(_order_key(order)).alias("_first"))
     if len(order) == 1:
         keys = firsts.select(F.col("_first").alias(order[0]))
     else:
@@ -40,12 +47,12 @@ def first_per_id(df: DataFrame, order: list[str], id_col: str = "id", within: li
 
 
 def first_row_per_id(df: DataFrame, order: list[str], id_col: str = "id",
-                     within: list[str] | None = None) -> DataFrame:
+                     within: list[str] | None = None, keep_null_ids: bool = False) -> DataFrame:
     """Same rows as :func:`first_per_id`, in one pass over the input: per id, the
     row with the smallest order key, combined map-side. Use it when the input is
     costly to produce twice (for example cards parsed from pages)."""
     row = F.min_by(F.struct(*df.columns), _order_key(order)).alias("_row")
-    return df.groupBy(*(within or []), id_col).agg(row).select("_row.*")
+    return df.groupBy(*_id_keys(order, id_col, within, keep_null_ids)).agg(row).select("_row.*")
 
 
 def is_sale(servicio: Column) -> Column:
@@ -68,11 +75,12 @@ def price_bounds(df: DataFrame, lo: int = DEFAULT_PRICE_MIN, hi: int = DEFAULT_P
 
 def prepare_listings(df: DataFrame, order: list[str], dedup: bool = True, exclude_sale: bool = True,
                      bounds: bool = True, lo: int = DEFAULT_PRICE_MIN, hi: int = DEFAULT_PRICE_MAX,
-                     single_pass: bool = True) -> DataFrame:
+                     single_pass: bool = True, keep_null_ids: bool = False) -> DataFrame:
     """Dedup first, then the sale rule, then the price rule, each switchable.
-    ``single_pass`` deduplicates without reading the input twice."""
+    ``single_pass`` deduplicates without reading the input twice; ``keep_null_ids``
+    keeps all rows without an id instead of the first."""
     dedupe = first_row_per_id if single_pass else first_per_id
-    out = dedupe(df, order) if dedup and "id" in df.columns else df
+    out = dedupe(df, order, keep_null_ids=keep_null_ids) if dedup and "id" in df.columns else df
     if exclude_sale:
         out = exclude_sales(out)
     if bounds:

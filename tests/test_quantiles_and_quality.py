@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentlake.functions.quantiles import Quantile, aggregate_with_quantiles
@@ -56,3 +57,12 @@ def test_audit_counts_add_up(spark):
     assert (a.rows_in, a.duplicates, a.sales, a.out_of_range, a.rows_out) == (6, 2, 1, 1, 2)
     dup = {r.id: (r.copies, r.first_seq, r.last_seq) for r in quality.duplicate_report(rows_frame(spark, rows)).collect()}
     assert dup == {"M1": (2, 1, 2)}
+
+
+@pytest.mark.parametrize("single_pass", [True, False])
+def test_rows_without_an_id_can_all_be_kept(spark, single_pass):
+    rows = spark.createDataFrame([(1, None), (2, "M1"), (3, None), (4, "M1"), (5, None)], "seq bigint, id string").withColumns(
+        {"servicio": F.lit("Casa"), "precio": F.lit(900_000)})
+    kept = {keep: sorted(r.seq for r in quality.prepare_listings(rows, ["seq"], single_pass=single_pass, keep_null_ids=keep).collect())
+            for keep in (False, True)}
+    assert kept == {False: [1, 2], True: [1, 2, 3, 5]}
