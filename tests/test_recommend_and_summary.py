@@ -4,6 +4,8 @@ facts, JSON records and chat answers are built from the market tables."""
 from __future__ import annotations
 
 import json
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,14 +41,41 @@ def test_batch_equals_single_requests(spark, listings):
     assert not [r for r in batch if r.request_id == 5]
 
 
-def test_batch_paths_agree(spark, sf0001):
-    listings = exports.load_exports(spark, sf0001)
-    from rentlake.sources.tables import read_table
-    requests = read_table(spark, sf0001, "budget_requests")
-    default = sorted(map(tuple, scoring.recommend_batch(requests, listings).collect()))
-    for bound in (0, 30):
-        assert sorted(map(tuple, scoring.recommend_batch(requests, listings, max_window_group=bound).collect())) \
-            == default, bound
+@pytest.mark.parametrize("seed", [1, 2])
+def test_batch_against_every_candidate(spark, seed):
+    """Made-up listings, most of them in one neighbourhood and at one rent, in blocks of a few rows."""
+    rng = random.Random(seed)
+    listings = []
+    for i in range(400):
+        rent = rng.choice([900_000, 900_000, rng.randint(4, 60) * 100_000, None])
+        area = rng.choice([30.0, 30.0, 45.5, rng.uniform(20, 200), None])
+        listings.append((i, rng.choice(["Hot"] * 5 + ["Calm", "Quiet", None]), rent, rng.choice([None, 1, 2, 5]),
+                         rng.choice([0.0, rent / area]) if rent and area and i % 20 == 0 else rent / area if rent and area else None))
+    asked = [(i, rng.choice(["income", "budget"]), rng.choice([None, 1.5e6, 9e5, rng.uniform(1e5, 2e7)]), rng.choice([0.0, 0.1, 2.0]),
+              rng.choice([None, 0, 1, 3]), rng.choice([None, None, [], ["Hot"], ["Hot", "Hot", None], ["Calm", "Nowhere"]]), rng.choice([0, 1, 3, 12, 300]))
+             for i in range(120)]
+    supply = spark.createDataFrame(listings, "export_row bigint, barrio string, precio bigint, habitaciones int, valor_m2 double").repartition(3)
+    requests = spark.createDataFrame(asked, "request_id bigint, mode string, amount double, tolerance double, min_bedrooms int, "
+                                            "barrios array<string>, n int")
+    expected = {}
+    for request, mode, amount, tolerance, beds, names, n in asked:
+        if amount is None:
+            continue
+        b = amount * 0.3 if mode == "income" else amount
+        fit = [x for x in listings if x[2] and x[4] is not None and b * 0.6 <= x[2] <= b * (1 + tolerance)
+               and (not beds or (x[3] or 0) >= beds) and (not names or (x[1] and x[1] in names))]
+        rows = []
+        for row, barrio, rent, _, value in fit:
+            median = statistics.median(x[4] for x in fit if x[1] == barrio) if barrio else None
+            relative = value / median if median else None
+            score = (1 / relative) * (0.5 + 0.5 * min(rent / b, 1.0)) if relative else None
+            rows.append((score is None, -(score or 0), row, relative))
+        for rank, (_, _, row, relative) in enumerate(sorted(rows)[:n], 1):
+            expected[request, rank] = (row, relative)
+    for sizes in ({"block_points": 7, "requests_per_task": 50}, {}):
+        found = scoring.recommend_batch(requests, supply, **sizes).collect()
+        assert {(r.request_id, r.rank): (r.export_row, r.valor_relativo) for r in found} == expected and len(found) == len(expected)
+    assert scoring.recommend_batch(requests, supply.limit(0)).count() == scoring.recommend_batch(requests.limit(0), supply).count() == 0
 
 
 def test_summary_shapes_and_rounding(spark, listings):
