@@ -51,6 +51,7 @@ JOBS = {
     "price_by_bathrooms": exports.price_by_bathrooms,
     "price_by_bedrooms": exports.price_by_bedrooms,
     "comparable_units": exports.comparable_units,
+    "comparable_valuation": exports.comparable_valuation,
     "market_overview": exports.market_overview,
     "impact_bathrooms": exports.impact_bathrooms,
     "impact_bedrooms": exports.impact_bedrooms,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.quantiles import Quantile, aggregate_with_quantiles
-from rentlake.operators import cube, dashboard, market, quality, scoring, summary
+from rentlake.operators import comparables, cube, dashboard, market, quality, scoring, summary
 from rentlake.operators.clean import with_price_per_m2, with_property_type
 from rentlake.schema import CORRELATION_VARIABLES, FACT_COLUMNS
 from rentlake.session import fresh_output_dir
@@ -568,6 +568,28 @@ WHERE _rn = 1 AND NOT coalesce(contains(lower(servicio), 'venta'), false)
 """
 
 
+def comparable_valuation(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Every listing against the most similar ones of its neighbourhood."""
+    return comparables.comparable_valuation(with_price_per_m2(refreshed_fact(spark, tables_dir)), ROW_ID, k)
+
+
+COMPARABLE_VALUATION_SQL = f"""
+WITH u AS (SELECT *, precio::DOUBLE / area AS valor_m2 FROM ({REFRESH_FACT_FROM_EXPORT_SQL})
+           WHERE barrio IS NOT NULL AND area > 0 AND habitaciones IS NOT NULL AND banos IS NOT NULL AND parqueaderos IS NOT NULL),
+s AS (SELECT nullif(stddev_pop(area), 0) AS a, nullif(stddev_pop(habitaciones), 0) AS h, nullif(stddev_pop(banos), 0) AS b,
+             nullif(stddev_pop(parqueaderos), 0) AS p FROM u),
+d AS (SELECT x.export_row, y.export_row AS other, y.valor_m2,
+             round(sqrt(coalesce(((x.area - y.area) / a) ** 2, 0) + coalesce(((x.habitaciones - y.habitaciones) / h) ** 2, 0)
+                        + coalesce(((x.banos - y.banos) / b) ** 2, 0) + coalesce(((x.parqueaderos - y.parqueaderos) / p) ** 2, 0)), 6) AS far
+      FROM u x JOIN u y ON x.barrio = y.barrio AND x.export_row <> y.export_row AND y.precio IS NOT NULL CROSS JOIN s),
+n AS (SELECT export_row, list(other ORDER BY far, other) AS comparables, median(valor_m2) AS mediana_comparables
+      FROM (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY export_row ORDER BY far, other) <= 5) GROUP BY export_row)
+SELECT export_row, barrio, valor_m2, coalesce(comparables, []::BIGINT[]) AS comparables, mediana_comparables,
+       valor_m2 / nullif(mediana_comparables, 0) AS razon
+FROM u LEFT JOIN n USING (export_row)
+"""
+
+
 def export_fact_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact rows with rent per m² as headed CSV and read them back typed."""
     rows = price_per_m2(spark, tables_dir)
