@@ -522,8 +522,8 @@ FROM h, n WHERE date_diff('day', last_seen, newest) > 9
 
 # --- a lake of files --------------------------------------------------------------------
 
-def listing_csv_rows(spark: SparkSession, path: str) -> DataFrame:
-    """``uri, pos`` and the 13 fact columns of a CSV file or a folder of them. Raw files are
+def listing_csv_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``uri, pos`` and the 13 fact columns of a CSV file, several, or a folder of them. Raw files are
     cleaned, files with the fact columns are taken as clean; '' and 'N/A' are missing."""
     raw, clean = lake.read_listing_csv(spark, path)
     typed = coerce_numeric(read_csv_nulls(clean, FACT_COLUMNS)).select("uri", "pos", *FACT_COLUMNS)

@@ -89,8 +89,8 @@ def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("uri"), F.col("content").cast("string").alias("html"))
 
 
-def read_listing_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Listing rows of a CSV file, or of a folder's files, whatever their number: first the
+def read_listing_csv(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Listing rows of a CSV file, of several, or of a folder's files, whatever their number: first the
     raw ones (11 text fields), then the clean ones (13 fact columns as text). Both carry
     ``uri`` and ``pos``, the 0-based row in its file; any other width is an error.
 
@@ -98,7 +98,7 @@ def read_listing_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     files: against a schema of one column, every wider record comes with its whole text."""
     width, columns = len(RAW_FIELDS), list(FACT_COLUMNS)
     options = sinks.CSV_READ_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "record"}
-    records = (spark.read.schema("only string, record string").options(**options).csv(_literal(path))
+    records = (spark.read.schema("only string, record string").options(**options).csv([_literal(p) for p in ([path] if isinstance(path, str) else path)])
                .select(F.col("_metadata.file_path").alias("uri"), "only", "record"))
     rows = records.where(~F.element_at(F.split("uri", "/"), -1).rlike("^[_.]")).mapInArrow(
         lambda batches: csv_files.rows_from_batches(batches, width, columns),
