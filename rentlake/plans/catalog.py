@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rentlake.plans import backfill, chat, exports, lake, market_run, model, requests
+from rentlake.plans import backfill, chat, exports, lake, market_run, model, requests, versions
 from rentlake.streaming import intents, listing_state
 from rentlake.streaming import requests as request_stream
 
@@ -31,6 +31,7 @@ JOBS = {
     "land_page_snapshot": lake.land_page_snapshot,
     "snapshot_fact_backfill": backfill.snapshot_fact_backfill,
     "merge_listing_history": lake.merge_listing_history,
+    "listing_versions": versions.listing_versions,
     "keyword_index": lake.keyword_index,
     "stale_listings": lake.stale_listings,
     "snapshot_price_trend": lake.snapshot_price_trend,
