@@ -98,6 +98,7 @@ JOBS = {
     # Chat
     "question_intents": chat.question_intents,
     "question_facts": chat.question_facts,
+    "question_neighbourhood_facts": chat.question_neighbourhood_facts,
     # Streams
     "stream_question_intents": intents.stream_question_intents,
     "stream_listing_state": listing_state.stream_listing_state,

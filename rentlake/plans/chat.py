@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.operators import chat, market, summary
+from rentlake.functions import text as tx
+from rentlake.operators import chat, dashboard, market, place_names, summary
 from rentlake.plans import exports
 from rentlake.plans.exports import load_exports
 from rentlake.sources.tables import read_table
@@ -66,3 +67,34 @@ SELECT qi.conv_id, qi.intent, f.figure, f.label, f.value FROM qi LEFT JOIN f ON
 
 
 QUESTION_FACTS_SQL = _question_facts_sql()
+
+
+def question_neighbourhood_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user question that names neighbourhoods, with the figures of each one."""
+    fact = load_exports(spark, tables_dir)
+    figures = dashboard.market_kpis_by_neighbourhood(fact).select("barrio", "inmuebles", "mediana_precio", "mediana_valor_m2")
+    premium = dashboard.premium_index(fact).select("barrio", "indice_premium")
+    questions = read_table(spark, tables_dir, "chat_turns").where("role = 'user'").select("conv_id", "turn", "text").distinct()
+    named = place_names.names_in_texts(questions, ["conv_id", "turn"], fact.where("precio IS NOT NULL AND barrio IS NOT NULL").select("barrio"))
+    return (named.withColumnRenamed("name", "barrio").join(figures, "barrio").join(premium, "barrio", "left")
+            .select("conv_id", "turn", "barrio", "inmuebles", "mediana_precio", "mediana_valor_m2", "indice_premium"))
+
+
+def _plain_sql(s: str) -> str:
+    ws = tx.WHITESPACE_CLASS
+    return f"regexp_replace(lower(regexp_replace({s}, '^{ws}+|{ws}+$', '', 'g')), '{ws}+', ' ', 'g')"
+
+
+QUESTION_NEIGHBOURHOOD_FACTS_SQL = f"""
+WITH k AS ({exports.MARKET_KPIS_BY_NEIGHBOURHOOD_SQL}), p AS ({exports.PREMIUM_INDEX_SQL}),
+q AS (SELECT DISTINCT conv_id, turn, {_plain_sql('text')} AS q FROM chat_turns WHERE role = 'user'),
+n AS (SELECT barrio, {_plain_sql('barrio')} AS n FROM k WHERE regexp_matches(barrio, '{place_names.WORD}')),
+c AS (SELECT conv_id, turn, q, barrio, n, unnest(range(1, length(q) + 1)) AS i FROM q JOIN n ON contains(q, n)),
+h AS (SELECT *, i + length(n) AS e FROM c
+      WHERE substring(q, i, length(n)) = n AND (i = 1 OR NOT regexp_matches(substring(q, i - 1, 1), '{place_names.WORD}'))
+        AND NOT regexp_matches(substring(q, i + length(n), 1), '{place_names.WORD}'))
+SELECT DISTINCT conv_id, turn, barrio, inmuebles, mediana_precio, k.mediana_valor_m2, indice_premium
+FROM h JOIN k USING (barrio) LEFT JOIN p USING (barrio)
+WHERE NOT EXISTS (SELECT 1 FROM h AS o WHERE o.conv_id = h.conv_id AND o.turn = h.turn
+                  AND o.i <= h.i AND o.e >= h.e AND length(o.n) > length(h.n))
+"""
