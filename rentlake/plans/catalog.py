@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rentlake.plans import backfill, chat, exports, lake, market_run, model, requests, versions
+from rentlake.plans import backfill, chat, exports, lake, market_run, model, reconcile, requests, versions
 from rentlake.streaming import intents, listing_state
 from rentlake.streaming import requests as request_stream
 
@@ -25,6 +25,7 @@ JOBS = {
     "refresh_fact_from_export": exports.refresh_fact_from_export,
     "extraction_quarantine": lake.extraction_quarantine,
     # Lake and history
+    "source_reconciliation": reconcile.source_reconciliation,
     "latest_partition": lake.latest_partition,
     "latest_page": lake.latest_page,
     "lake_freshness": lake.lake_freshness,
