@@ -139,6 +139,39 @@ def write_training_order(docs: DataFrame, model: bytes, path: str, key: int = 1,
         (F.col("start") + F.col("position")).alias("slot"), "doc_id", "piece", "n_tokens", "shard", (F.col("position") * stride).alias("byte_offset"))
 
 
+def _sequences_from(batches, slot: int, length: int, kind: str):
+    """The sequences of some shard files from ``slot`` on; a file comes with the slot it starts at."""
+    layout = record_type(length, kind)
+    for batch in batches:
+        for start, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            records = np.frombuffer(content.as_buffer(), layout)
+            for lo in range(max(0, slot - start), len(records), RECORDS_PER_BATCH):
+                part = records[lo:lo + RECORDS_PER_BATCH]
+                doc_id, n_tokens = np.array(part["doc_id"]), np.array(part["n_tokens"])
+                ids = part["ids"][np.arange(length) < n_tokens[:, None]].astype(np.int32)
+                ends = np.concatenate([[0], np.cumsum(n_tokens)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(start + lo + np.arange(len(part))), pa.array(doc_id, mask=doc_id == NO_ID), pa.array(np.array(part["piece"])),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], names=["slot", "doc_id", "piece", "ids"])
+
+
+def read_training_order(spark: SparkSession, path: str, slot: int = 0, length: int = LENGTH, kind: str = "<u2") -> DataFrame:
+    """Resume reading at ``slot``: ``slot, doc_id, piece, ids`` (without padding) of that sequence
+    and all later ones. Shards that end before it are not opened. ``length`` and ``kind`` are those
+    of the written records (``<u4`` for vocabularies over 65,536)."""
+    bound_batches()
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    before = Window.orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
+    sizes = files.select(number.alias("_shard"), (F.col("length") / record_type(length, kind).itemsize).cast("long").alias("n"))
+    starts = stored(sizes.select("_shard", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")), "shard-starts")
+    first = starts.where(F.col("start") + F.col("n") > slot).agg(F.min("_shard")).first()[0]
+    # A condition on the file's name is checked before the file is opened.
+    wanted = files.where(number >= F.lit(first)).select(number.alias("shard"), "content")
+    return wanted.join(starts, F.col("shard") == F.col("_shard")).select("start", "content").mapInArrow(
+        lambda b: _sequences_from(b, slot, length, kind), "slot long, doc_id long, piece int, ids array<int>")
+
+
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as shards in training order and list every sequence's place."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

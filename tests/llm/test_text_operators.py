@@ -166,6 +166,12 @@ def test_training_order_shards(docs, rows, scratch_dir):
         ids[r["doc_id"]] += record["ids"][:r["n_tokens"]].tolist()
     assert ids == {i: library().encode(t or "") for i, t in rows}
 
+    for slot in (0, len(places) // 2, len(places) - 1, len(places)):
+        later = sequences.read_training_order(docs.sparkSession, path, slot, length=32)
+        expected = sorted((r["slot"], r["doc_id"], r["piece"], shards[r["shard"]][r["byte_offset"] // layout.itemsize]["ids"][:r["n_tokens"]].tolist())
+                          for r in places if r["slot"] >= slot)
+        assert sorted(map(tuple, later.collect())) == expected
+
 
 def test_training_order_of_nothing(docs, scratch_dir):
     assert sequences.write_training_order(docs.limit(0), pieces.model_bytes(), f"{scratch_dir}/none").count() == 0
