@@ -7,10 +7,11 @@ import json
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentlake.operators import chat, market, scoring, summary
+from rentlake.operators import chat, market, rent_index, scoring, summary
 from rentlake.plans import chat as chat_jobs
 from rentlake.plans import exports
 
@@ -78,6 +79,27 @@ def test_batch_against_every_candidate(spark, seed):
     assert scoring.recommend_batch(requests, supply.limit(0)).count() == scoring.recommend_batch(requests.limit(0), supply).count() == 0
 
 
+def test_ranks_of_many_ranges_at_once():
+    rng = np.random.default_rng(3)
+    value, weight = rng.integers(0, 9, 50).astype(float), rng.integers(1, 4, 50)
+    ranges = [(a, b) for a in range(0, 50, 7) for b in range(a + 1, 51, 5)]
+    asked = [(a, b, rank) for a, b in ranges for rank in range(weight[a:b].sum())]
+    at = rent_index._at_rank(value, weight, *(np.array(x) for x in zip(*asked, strict=True)))
+    for (a, b, rank), found in zip(asked, at, strict=True):
+        assert a <= found < b and value[found] == np.sort(np.repeat(value[a:b], weight[a:b]))[rank]
+
+
+def test_only_listings_that_reach_the_score_leave_their_blocks(spark):
+    """30 neighbourhoods, each with 20 listings in the band: an answer of 5 must not collect 5 from each."""
+    supply = spark.createDataFrame([(i, f"Barrio {i % 30}", 1_000_000, 2, 10_000.0 + 7 * (i * i % 601)) for i in range(600)],
+                                   "export_row bigint, barrio string, precio bigint, habitaciones int, valor_m2 double")
+    blocks = rent_index.build_blocks(supply.withColumn("place", F.struct("barrio")), "export_row", 5).checkpoint()
+    looks = blocks.select("place").distinct().selectExpr(
+        "1L AS pid", "place", "1e6D AS b", "6e5D AS low", "1.1e6D AS high", "0 AS min_bed", "5 AS n")
+    found = rent_index.best_listings(looks, blocks, "export_row", 1, F.col("place.barrio").isNotNull())
+    assert 5 <= found.count() <= 30
+
+
 def test_summary_shapes_and_rounding(spark, listings):
     parts = summary.summary_parts(listings)
     s = summary.market_summary(listings, parts).first()
