@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.features import fold_features
 from rentlake.operators import extract
+from rentlake.sources import html_cards
 from rentlake.sources.html_cards import parse_cards
 
 
@@ -139,3 +140,13 @@ def test_custom_selectors(spark):
     assert extract.extract_listings(df).count() == 0
     r = extract.extract_listings(df, selectors=sel).first()
     assert (r.url, r.barrio, r.precio, r.area) == ("/x/M5", "Sur", 3000000, 50.0)
+
+
+def test_cards_leave_a_large_batch_a_few_pages_at_a_time():
+    import pyarrow as pa
+
+    page = f'<div class="{html_cards.CARD_CLASS}"><a href="/x/M1"></a></div>'
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(100)), "html": [page] * 100})
+    found = list(html_cards.cards_from_batches(iter([batch]), ["page_id"]))
+    assert [i for b in found for i in b["page_id"].to_pylist()] == list(range(100))
+    assert max(b.num_rows for b in found) <= html_cards.PAGES_AT_ONCE
