@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.operators.clean import clean_listings
@@ -25,6 +25,7 @@ from rentlake.sources import commits
 
 PARTS = "parts array<struct<part: string, written: bigint, live: bigint>>"
 FILES = "path string, version string, part string, filas bigint, anuncios bigint"
+FILTER_BITS = 1 << 23
 
 
 def _files(spark: SparkSession, table_dir: str, last: Row | None) -> DataFrame:
@@ -121,14 +122,33 @@ def _write_run(spark: SparkSession, compared: DataFrame, new_rows: DataFrame | N
     commits.commit(spark, table_dir, PARTS, run, [tuple(p) for p in parts + added])
 
 
+def _likely_listed(wanted: DataFrame) -> Column:
+    """A test on ``path`` that every path of ``wanted`` passes and most others fail. Its size is
+    fixed (1 MB), so rows are sorted out where they are read; with very many paths more rows pass."""
+    bit = F.pmod(F.xxhash64("path"), F.lit(FILTER_BITS))
+    words = (wanted.select(F.shiftright(bit, 6).alias("id"), (bit % 64).cast("int").alias("at"))
+             .groupBy("id").agg(F.expr("bit_or(shiftleft(1L, at))").alias("bits")))
+    every = wanted.sparkSession.range(FILTER_BITS // 64).join(words, "id", "left")
+    table = every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).getField("bits"))
+    return F.getbit(F.get(table.scalar(), F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1
+
+
 def sync_listing_rows(raw: DataFrame, table_dir: str, paths: DataFrame | None = None) -> DataFrame:
     """:func:`sync_table` for a lake whose files were loaded into one table of raw rows. ``paths``
-    lists the files if some may have no rows. A file's version is a hash of its rows."""
+    names further files, which may have no rows. A file's version is a hash of its rows."""
     digest = F.sum(F.xxhash64(*[c for c in sorted(raw.columns) if c != "path"]).cast("decimal(38,0)"))
     versions = raw.groupBy("path").agg(F.concat_ws(":", F.count(F.lit(1)), digest).alias("version"))
     if paths is not None:
-        versions = paths.select("path").distinct().join(versions, "path", "left").fillna("empty", ["version"])
-    return sync_table(versions, lambda wanted: clean_listings(raw.join(wanted, "path", "left_semi"), carry=["path", "seq"]), table_dir)
+        named = paths.select("path").distinct().withColumn("version", F.lit(None).cast("string"))
+        versions = versions.union(named).groupBy("path").agg(F.max("version").alias("version")).fillna("empty", ["version"])
+    is_new = commits.last_commit(raw.sparkSession, table_dir, PARTS) is None
+
+    def read(wanted: DataFrame) -> DataFrame:
+        # A new table takes every file; later, only rows that may be wanted are brought to the list of paths.
+        rows = raw.where("path IS NOT NULL") if is_new else raw.where(_likely_listed(wanted)).join(wanted, "path", "left_semi")
+        return clean_listings(rows, carry=["path", "seq"])
+
+    return sync_table(versions, read, table_dir)
 
 
 def sync_lake_files(spark: SparkSession, lake_root: str, table_dir: str) -> DataFrame:

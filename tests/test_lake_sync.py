@@ -10,6 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from rentlake.plans import lake_sync
+from rentlake.schema import RAW_FIELDS
 
 FIELDS = "path string, seq bigint, id string"
 
@@ -103,3 +104,24 @@ def test_csv_files(spark, tmp_path):
     found = {r.path.rsplit("/", 1)[1]: (r.cambio, r.filas) for r in lake_sync.sync_lake_files(spark, str(lake), table).collect()}
     assert found == {"a.csv": ("borrado", 0), "b 1.csv": ("cambiado", 2), "c.csv": ("igual", 1), "d.csv": ("nuevo", 1)}
     assert sorted(r.id for r in lake_sync.read_rows(spark, table).collect()) == ["M3", "M4", "M5", "M6"]
+
+
+def test_rows_stay_in_place(spark, tmp_path):
+    """Whole rows of unchanged files are not sorted or shuffled to find the few changed ones. The cards are made up."""
+    table = str(tmp_path / "table")
+    fields = dict.fromkeys(RAW_FIELDS, "1")
+
+    def lake_rows(changed):
+        return spark.range(4_000).select(
+            F.concat(F.lit("f"), F.col("id") % 400).alias("path"), F.col("id").alias("seq"),
+            *[F.lit(v).alias(c) for c, v in fields.items() if c != "url"],
+            F.concat(F.lit("/flat/M"), F.col("id") + F.when(F.col("id") % 400 < changed, 10_000).otherwise(0)).alias("url"))
+
+    empty = spark.createDataFrame([("empty",)], "path string")
+    first = lake_sync.sync_listing_rows(lake_rows(0), table, empty)
+    assert {(r.cambio, r.filas) for r in first.collect()} == {("nuevo", 10), ("nuevo", 0)}
+    wanted = spark.createDataFrame([("f1",), ("f2",)], "path string")
+    assert 20 <= lake_rows(0).where(lake_sync._likely_listed(wanted)).count() < 100
+    second = {r.path: r.cambio for r in lake_sync.sync_listing_rows(lake_rows(3), table).collect()}
+    assert {p for p, c in second.items() if c == "cambiado"} == {"f0", "f1", "f2"} and second["empty"] == "borrado"
+    assert contents(spark, table) == sorted((r.path, r.seq, r.url[6:]) for r in lake_rows(3).collect())
