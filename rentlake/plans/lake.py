@@ -534,8 +534,9 @@ def load_lake(spark: SparkSession, lake_root: str, portal: str = lake.PORTAL_FOL
     """Load a lake of files: the cards of the newest folder of ``*.html`` pages if
     the lake has any page, else the rows of the newest folder of ``*.csv`` files;
     cleaned, not deduplicated. Only the winning folder's files are opened."""
-    for source, glob in (("html", "*.html"), ("csv", "*.csv")):
-        folder = lake.newest_folder(lake.lake_file_paths(spark, lake_root, glob).select("path"), portal)
+    paths = lake.lake_file_paths(spark, lake_root, "*.{html,csv}")  # each listing brings all names to the driver
+    for source in ("html", "csv"):
+        folder = lake.newest_folder(paths.where(F.col("path").endswith(f".{source}")), portal)
         if folder is None:
             continue
         place = f"{lake_root.rstrip('/')}/{folder}".rstrip("/")

@@ -135,6 +135,14 @@ def test_written_fact_tables(spark, sf001):
     assert len(ids) == len(set(ids))
 
 
+def test_a_lake_is_listed_once(spark, monkeypatch):
+    root, listed = fresh("files"), []
+    write_file(root, "alquileres/2026-04-28/pagina_1.csv", "," + ",".join(map(str, range(11))) + "\n0,/x/M1,i,a,Sur,T,$ 1,1,45.0,2,1.0,0\n")
+    names = lake_src.lake_file_paths
+    monkeypatch.setattr(lake_src, "lake_file_paths", lambda *a: listed.append(a) or names(*a))
+    assert [r.id for r in lake.load_lake(spark, root).collect()] == ["M1"] and len(listed) == 1
+
+
 def test_load_lake_of_files(spark):
     root = fresh("files")
     card = ("<div class='property-card__container'><a href='/inmueble/x/M77'></a>"
