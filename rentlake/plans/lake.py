@@ -114,8 +114,9 @@ def prepare_listings(spark: SparkSession, tables_dir: str, exclude_sales: bool =
                      hi: int = quality.DEFAULT_PRICE_MAX) -> DataFrame:
     """The whole CSV-lake history as fact rows: clean, first row per id, then the
     switchable sale and price rules."""
-    return quality.prepare_listings(cleaned_raw(spark, tables_dir), ["seq"], True, exclude_sales,
-                                    price_bounds, lo, hi).select("seq", *FACT_COLUMNS)
+    firsts = quality.first_keys(cleaned_raw(spark, tables_dir), "seq", None, exclude_sales, price_bounds, lo, hi)
+    rows = quality.rows_of(read_table(spark, tables_dir, "raw_listings"), firsts, "seq")
+    return clean_rows(rows, carry=["seq"], csv_nulls=True).select("seq", *FACT_COLUMNS)
 
 
 PREPARE_LISTINGS_SQL = _quality_sql(CLEAN_LISTINGS_SQL, "seq")

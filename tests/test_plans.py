@@ -39,6 +39,11 @@ def test_dedup_is_an_aggregate_not_a_window(spark, sf001):
     assert "partial_min_by" in plan
 
 
+def test_fact_rows_are_not_sorted_for_their_first_posting(spark, sf001):
+    plan = plan_text(lake.prepare_listings(spark, sf001))
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_pages_are_parsed_once_per_fact_build(spark, sf001):
     from rentlake.operators import quality
     rows = lake.html_fact_rows(lake.newest_pages(spark, sf001))
