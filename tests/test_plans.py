@@ -44,6 +44,11 @@ def test_fact_rows_are_not_sorted_for_their_first_posting(spark, sf001):
     assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
 
 
+def test_rent_changes_carry_no_texts_but_the_id(spark, sf001):
+    plan = plan_text(lake.listing_price_changes(spark, sf001))
+    assert "SortAggregate" not in plan and "url_img" not in plan
+
+
 def test_pages_are_parsed_once_per_fact_build(spark, sf001):
     from rentlake.operators import quality
     rows = lake.html_fact_rows(lake.newest_pages(spark, sf001))
