@@ -49,6 +49,12 @@ def test_rent_changes_carry_no_texts_but_the_id(spark, sf001):
     assert "SortAggregate" not in plan and "url_img" not in plan
 
 
+def test_rent_index_sums_numbers_only(spark, sf001):
+    from rentlake.operators import history
+    plan = plan_text(history.rent_steps(lake.snapshot_survivors(spark, sf001, [])))
+    assert "SortAggregate" not in plan and "url_img" not in plan
+
+
 def test_pages_are_parsed_once_per_fact_build(spark, sf001):
     from rentlake.operators import quality
     rows = lake.html_fact_rows(lake.newest_pages(spark, sf001))
