@@ -79,6 +79,19 @@ def test_batch_against_every_candidate(spark, seed):
     assert scoring.recommend_batch(requests, supply.limit(0)).count() == scoring.recommend_batch(requests.limit(0), supply).count() == 0
 
 
+def test_requests_that_differ_in_length_are_looked_up_once(spark, listings, monkeypatch):
+    asked = []
+    best = rent_index.best_listings
+    monkeypatch.setattr(rent_index, "best_listings", lambda looks, *rest: asked.append(looks.count()) or best(looks, *rest))
+    requests = spark.createDataFrame([(n, "budget", 2500000.0, 0.10, None, ["Los Cerezos"], n) for n in (0, 3, 7, 12)],
+                                     "request_id bigint, mode string, amount double, tolerance double, min_bedrooms int, "
+                                     "barrios array<string>, n int")
+    found = scoring.recommend_batch(requests, listings).collect()
+    rows = {n: [r.export_row for r in sorted(found, key=lambda r: r.rank) if r.request_id == n] for n in (0, 3, 7, 12)}
+    assert asked == [1] and [len(r) for r in rows.values()] == [0, 3, 7, 12]
+    assert all(r == rows[12][:n] for n, r in rows.items())
+
+
 def test_ranks_of_many_ranges_at_once():
     rng = np.random.default_rng(3)
     value, weight = rng.integers(0, 9, 50).astype(float), rng.integers(1, 4, 50)
