@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,8 +140,11 @@ def _bucket_rows(batches, size: int, percent: int):
 
 
 def _shared_rows(batches):
-    """Of rows sorted by key, those whose key occurs more than once, and all twin rows."""
-    held, joined = None, False
+    """Of rows sorted by key, those whose key occurs more than once, and all twin rows.
+
+    Keys are replaced by running numbers in the same order: unlike hashes, these compress well
+    in every later shuffle. The partition stands in the upper bits, so numbers stay distinct."""
+    held, joined, number = None, False, TaskContext.get().partitionId() << 40
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -152,10 +156,14 @@ def _shared_rows(batches):
         keep[:-1] |= same
         keep[0] |= joined
         keep |= table["twin"].is_valid().to_numpy()
+        numbers = number + np.concatenate([[0], np.cumsum(~same)])
+        number = int(numbers[-1])
+        numbered = table.set_column(0, "key", pa.array(numbers, pa.int64()))
+        last = numbered.slice(len(key) - 1)
         held, joined = table.slice(len(key) - 1).to_batches()[0], bool(keep[-1])
-        yield from table.slice(0, len(key) - 1).filter(pa.array(keep[:-1])).to_batches()
+        yield from numbered.slice(0, len(key) - 1).filter(pa.array(keep[:-1])).to_batches()
     if held is not None and joined:
-        yield held
+        yield from last.to_batches()
 
 
 def _id_filter(ids: DataFrame):
@@ -273,6 +281,29 @@ def _near_pairs(batches, percent: int):
     yield batch_of(set(pairs(last[0], *zip(*rows, strict=True))) if len(rows) > 1 else ())
 
 
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """``a, b``: every document ``b`` with the hub ``a`` it shares most segments with. The hub of a
+    segment is its best connected document. Windows move each row once per key; joins with
+    grouped copies of the same rows would move them twice."""
+    reach = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    centre = F.max(F.when(F.col("own"), F.struct("reach", (-F.col("doc_id")).alias("hub")))).over(Window.partitionBy("key"))
+    votes = (buckets.select("key", "doc_id", "own", reach.alias("reach")).select("doc_id", (-centre["hub"]).alias("hub"))
+             .where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n")))
+    first = votes.groupBy("doc_id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("v"))
+    return first.select((-F.col("v.hub")).alias("a"), F.col("doc_id").alias("b"))
+
+
+def _open_segments(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of segments whose documents are still in different groups, with the number of
+    ``parts`` in which a segment is compared."""
+    key = Window.partitionBy("key")
+    grouped = (buckets.join(groups, buckets["doc_id"] == groups["node"], "left")
+               .select("key", "doc_id", "n", "own", F.coalesce("component", "doc_id").alias("component")))
+    return (grouped.select("key", "doc_id", "component", "n", F.min("component").over(key).alias("lo"), F.max("component").over(key).alias("hi"),
+                           F.max("own").over(key).alias("any_own"), F.ceil(F.count(F.lit(1)).over(key) / BLOCK_ROWS).alias("parts"))
+            .where("lo <> hi AND any_own").drop("lo", "hi", "any_own"))
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, component`` for documents linked to another one by n-grams of ``size`` words
     with a Jaccard similarity of at least ``percent`` in a hundred."""
@@ -284,22 +315,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                     .mapInArrow(_shared_rows, BUCKETS), "shared-segments")
     twins = shared.where("twin IS NOT NULL").select(F.col("twin").alias("a"), F.col("doc_id").alias("b"))
     buckets = shared.where("twin IS NULL").drop("twin")
-    reach = buckets.groupBy("doc_id").agg(F.count(F.lit(1)).alias("reach"))
-    centre = (buckets.where("own").join(reach, "doc_id").groupBy("key")
-              .agg(F.max(F.struct("reach", (-F.col("doc_id")).alias("hub"))).alias("c"))
-              .select("key", (-F.col("c.hub")).alias("hub")))
-    votes = buckets.join(centre, "key").where("doc_id <> hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n"))
-    first = votes.groupBy("doc_id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("v"))
-    pairs = first.select((-F.col("v.hub")).alias("a"), F.col("doc_id").alias("b"))
-    links = stored(verified(docs, pairs, size, percent).union(twins), "verified-links")
+    links = stored(verified(docs, _hub_pairs(buckets), size, percent).union(twins), "verified-links")
     groups = components(links)
-
-    grouped = (buckets.join(groups, buckets["doc_id"] == groups["node"], "left")
-               .select("key", "doc_id", "n", "own", F.coalesce("component", "doc_id").alias("component")))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                       F.max("own").alias("any_own"), F.count(F.lit(1)).alias("members"))
-    mixed = mixed.where("lo <> hi AND any_own").select("key", F.ceil(F.col("members") / BLOCK_ROWS).alias("parts"))
-    open_rows = stored(grouped.join(mixed, "key").select("key", "doc_id", "component", "n", "parts"), "open-segments")
+    open_rows = stored(_open_segments(buckets, groups), "open-segments")
 
     @F.arrow_udf(T.BinaryType())
     def sketches(texts: pa.Array) -> pa.Array:

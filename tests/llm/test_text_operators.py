@@ -111,6 +111,18 @@ def test_similar_groups_odd_rows(odd):
     assert jaccard_join.similar_groups(odd.limit(0)).count() == 0
 
 
+def test_shared_segments_are_shuffled_once_per_key(spark):
+    """Made-up segments: 1, 2 and 3 share two or three of them, 4 meets 3 on a segment of its own."""
+    rows = [(k, d, 50, d != 4) for k, members in enumerate([(1, 2, 3), (1, 2, 3), (2, 3), (3, 4), (4, 5)]) for d in members]
+    buckets = spark.createDataFrame(rows, jaccard_join.BUCKETS.removesuffix(", twin long"))
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "node long, component long")
+    hubs, still_open = jaccard_join._hub_pairs(buckets), jaccard_join._open_segments(buckets, groups)
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (hubs, still_open)]
+    assert shuffles[0] <= 4 and shuffles[1] <= 3
+    assert {(r["a"], r["b"]) for r in hubs.collect()} == {(3, 1), (3, 2), (3, 4)}
+    assert {(r["key"], r["doc_id"], r["component"], r["parts"]) for r in still_open.collect()} == {(3, 3, 1, 1), (3, 4, 4, 1), (4, 4, 4, 1), (4, 5, 5, 1)}
+
+
 def test_segments_cover_the_threshold():
     """The segments' tolerances always add up to more than the largest possible difference."""
     starts = jaccard_join.size_bands(85, 20_000)
